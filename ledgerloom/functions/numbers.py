@@ -58,5 +58,6 @@ def integer_value(c) -> Column:
     """
     t = _trimmed(c)
     value = t.try_cast("decimal(38,0)")
-    huge = F.when(t.startswith("-"), F.lit(-(10**37))).otherwise(F.lit(10**37))
-    return F.when(t.rlike(SIGNED_INTEGER), F.coalesce(value, huge.cast("decimal(38,0)")))
+    big = F.lit(str(10**37)).cast("decimal(38,0)")
+    huge = F.when(t.startswith("-"), -big).otherwise(big)
+    return F.when(t.rlike(SIGNED_INTEGER), F.coalesce(value, huge))
