@@ -23,3 +23,23 @@ def parse_iso_date(c) -> Column:
 def parse_compact_date(c) -> Column:
     """``yyyyMMdd`` as used by fixed-width station reports."""
     return parse_date(c, "yyyyMMdd", COMPACT_DATE_TEXT)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_as_instant(c) -> Column:
+    """A TIMESTAMP_NTZ wall-clock read as a UTC instant (TIMESTAMP), whatever the session zone.
+
+    Event-time watermarks need TIMESTAMP; this conversion is exact and keeps
+    hour boundaries where the wall-clock has them.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
+    return F.timestamp_micros(micros)
+
+
+def instant_as_ntz(c) -> Column:
+    """Inverse of ``ntz_as_instant``: the UTC wall-clock of an instant as TIMESTAMP_NTZ."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -332,7 +332,7 @@ FROM ratings GROUP BY 1
 # --------------------------------------------------------------------------- loads
 
 
-def book_catalogue_load(spark: SparkSession, input_dir: str, table: str = "books_catalogue") -> DataFrame:
+def book_catalogue_load(spark: SparkSession, input_dir: str, table: str = "ledgerloom.books_catalogue") -> DataFrame:
     """Publish the catalogue as a managed table: exact repeats once, typed ``pub_year``.
 
     Rows sharing an ISBN but differing anywhere else all stay.  Rerunning
@@ -367,8 +367,8 @@ def tag_ratings(ratings: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def ratings_clean_load(
-    spark: SparkSession, input_dir: str, table: str = "ratings_clean",
-    quarantine_table: str = "ratings_quarantine",
+    spark: SparkSession, input_dir: str, table: str = "ledgerloom.ratings_clean",
+    quarantine_table: str = "ledgerloom.ratings_quarantine",
 ) -> DataFrame:
     """Load valid ratings (known book, rating 0..10) once each; quarantine the rest.
 

@@ -110,7 +110,7 @@ def cars_with_origin(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cars_clean_load(
-    spark: SparkSession, input_dir: str, table: str = "cars", quarantine_table: str = "cars_quarantine"
+    spark: SparkSession, input_dir: str, table: str = "ledgerloom.cars", quarantine_table: str = "ledgerloom.cars_quarantine"
 ) -> DataFrame:
     """Publish the typed cars table and a quarantine of lines that are not cars.
 

@@ -67,41 +67,22 @@ def apply_change_batch(
 
     The merged state is written as a new version (``state_root/v=N``); the
     live cells are published to ``table`` and changes to undeclared families
-    are added to ``rejects_table`` (kept distinct, so a repeated batch adds
-    nothing).  Applying the same batch twice leaves both tables unchanged.
+    go to ``rejects_table`` (kept distinct, so a repeated batch adds nothing).
+    Applying the same batch twice leaves both tables unchanged.
     """
-    versions = _versions(spark, state_root)
-    batch = CellState.from_changes(changes, DECLARED_FAMILIES)
-    state = batch if not versions else CellState.read(spark, f"{state_root}/v={versions[-1]}").merge(batch)
-    new_version = (versions[-1] + 1) if versions else 0
-    path = f"{state_root}/v={new_version}"
-    state.write(path)
-    rejected = undeclared_changes(changes, DECLARED_FAMILIES)
-    if versions:
-        rejected = spark.read.parquet(f"{state_root}/v={versions[-1]}/rejected").unionByName(rejected)
-    rejected.distinct().write.mode("overwrite").parquet(f"{path}/rejected")
-    spark.read.parquet(f"{path}/rejected").write.mode("overwrite").saveAsTable(rejects_table)
-    _mark_done(spark, path)
-    load_table(CellState.read(spark, path).live(), table, mode="overwrite")
-    return spark.table(table)
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
+    from ledgerloom.streaming.cells import merge_batch
     from ledgerloom.streaming.progress import list_complete_versions
 
-    return list_complete_versions(spark, root)
-
-
-def _mark_done(spark: SparkSession, path: str) -> None:
-    from ledgerloom.streaming.progress import mark_complete
-
-    mark_complete(spark, path)
+    versions = list_complete_versions(spark, state_root)
+    version = versions[-1] + 1 if versions else 0
+    merge_batch(spark, changes, state_root, version, table, rejects_table)
+    return spark.table(table)
 
 
 def cells_apply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apply the change log to an empty keyed table and publish its live cells."""
     root = fresh_dir(spark, "cells_apply_changes")
-    return apply_change_batch(spark, _changes(spark, input_dir), root, "employee_cells", "employee_cell_rejects")
+    return apply_change_batch(spark, _changes(spark, input_dir), root, "ledgerloom.employee_cells", "ledgerloom.employee_cell_rejects")
 
 
 _PUTS_SQL = """
@@ -155,7 +136,7 @@ def cells_delete_family(spark: SparkSession, input_dir: str) -> DataFrame:
 CELLS_DELETE_FAMILY_SQL = CELLS_APPLY_CHANGES_SQL
 
 
-def cells_bulk_load(spark: SparkSession, input_dir: str, table: str = "people_cells") -> DataFrame:
+def cells_bulk_load(spark: SparkSession, input_dir: str, table: str = "ledgerloom.people_cells") -> DataFrame:
     """Person records as cells of the two declared families, written as the keyed table."""
     people = read_input(spark, input_dir, "people")
     cells = rows_to_cells(people, F.col("person_id"), PERSON_MAPPING)

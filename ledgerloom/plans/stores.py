@@ -27,7 +27,12 @@ from ledgerloom.operators.ranking import best_per_group
 from ledgerloom.operators.sketches import approx_distinct_per_key
 from ledgerloom.session import fresh_dir, read_input
 from ledgerloom.sources.schemas import STORE_TXNS
-from ledgerloom.sources.tables import create_external_table, load_table
+from ledgerloom.sources.tables import (
+    create_external_table,
+    ensure_table_database,
+    load_table,
+    quote_name,
+)
 
 MONEY = T.DecimalType(18, 2)
 TXN_COLUMNS = ["store_id", "txn_date", "amount", "type_code", "ref_id"]
@@ -86,7 +91,7 @@ WITH typed AS (
 
 
 def store_txns_lenient_load(
-    spark: SparkSession, input_dir: str, raw_table: str = "store_txns_raw",
+    spark: SparkSession, input_dir: str, raw_table: str = "ledgerloom.store_txns_raw",
     view: str = "store_txns_typed",
 ) -> DataFrame:
     """Declare the transaction table, load the text unchanged, and type it on read.
@@ -94,9 +99,10 @@ def store_txns_lenient_load(
     The raw table is declared with the file's own (text) schema and loaded as
     is; ``view`` is the typed reading of it, evaluated whenever it is read.
     """
-    spark.sql(f"DROP TABLE IF EXISTS `{raw_table}`")
+    ensure_table_database(spark, raw_table)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(raw_table)}")
     cols = ", ".join(f"`{f.name}` STRING" for f in STORE_TXNS.fields)
-    spark.sql(f"CREATE TABLE `{raw_table}` ({cols}) USING parquet")
+    spark.sql(f"CREATE TABLE {quote_name(raw_table)} ({cols}) USING parquet")
     _txns(spark, input_dir).write.insertInto(raw_table)
     typed_txns(spark.table(raw_table)).createOrReplaceTempView(view)
     return spark.table(view)
@@ -109,8 +115,8 @@ FROM typed
 
 
 def store_txns_strict_load(
-    spark: SparkSession, input_dir: str, table: str = "store_txns_clean",
-    quarantine_table: str = "store_txns_quarantine",
+    spark: SparkSession, input_dir: str, table: str = "ledgerloom.store_txns_clean",
+    quarantine_table: str = "ledgerloom.store_txns_quarantine",
 ) -> DataFrame:
     """Keep transactions whose store id, date and amount all parse; quarantine the rest.
 
@@ -196,8 +202,8 @@ FROM store_txns t LEFT JOIN (
 
 
 def store_sales_report(
-    spark: SparkSession, input_dir: str, stores_table: str = "store_master",
-    txns_table: str = "store_txns_external", report_table: str = "store_sales_report",
+    spark: SparkSession, input_dir: str, stores_table: str = "ledgerloom.store_master",
+    txns_table: str = "ledgerloom.store_txns_external", report_table: str = "ledgerloom.store_sales_report",
 ) -> DataFrame:
     """Publish sales joined to their stores as a report table, replacing the last report.
 
@@ -213,8 +219,9 @@ def store_sales_report(
         comment="Store transactions as delivered, tab-separated text",
     )
     _txns(spark, input_dir).write.insertInto(txns_table)
+    ensure_table_database(spark, report_table)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{report_table}` (store_id STRING, store_name STRING, "
+        f"CREATE TABLE IF NOT EXISTS {quote_name(report_table)} (store_id STRING, store_name STRING, "
         "store_type STRING, txn_date DATE, amount DECIMAL(18,2)) USING parquet"
     )
     stores = reduced_stores(spark.table(stores_table)).select("store_id", "store_name", "store_type")

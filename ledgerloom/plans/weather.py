@@ -87,8 +87,8 @@ def daily_readings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def weather_clean_load(
-    spark: SparkSession, input_dir: str, table: str = "weather_daily",
-    quarantine_table: str = "weather_quarantine",
+    spark: SparkSession, input_dir: str, table: str = "ledgerloom.weather_daily",
+    quarantine_table: str = "ledgerloom.weather_quarantine",
 ) -> DataFrame:
     """Publish the daily readings table and a quarantine of unusable lines.
 

@@ -43,3 +43,20 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(input_path(input_dir, table))
+
+
+CATALOG_DATABASE = "ledgerloom"
+
+
+def ensure_database(spark: SparkSession, name: str = CATALOG_DATABASE) -> str:
+    """Make sure the database holding the published tables exists; return its name.
+
+    With a persistent metastore the database is found and its tables are
+    replaced in place by reruns.  With a session-local catalog it is created
+    at a new folder below the work folder, so a new session never collides
+    with table folders left by an earlier one.
+    """
+    if not spark.catalog.databaseExists(name):
+        location = fresh_dir(spark, f"warehouse_{name}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name

@@ -14,10 +14,19 @@ from pyspark.sql import types as T
 from ledgerloom.sources.sinks import text_options
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
+    """``db.table`` as a quoted SQL identifier."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def ensure_table_database(spark: SparkSession, name: str) -> None:
+    """Create the database part of a qualified table name when it is missing."""
+    if "." in name:
+        from ledgerloom.session import ensure_database
+
+        ensure_database(spark, name.split(".")[0])
+
+
 def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -32,6 +41,7 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def load_table(df: DataFrame, name: str, mode: str = "append", fmt: str = "parquet") -> None:
     """Create the managed table if needed and add ``df`` to it (``mode='overwrite'`` replaces)."""
+    ensure_table_database(df.sparkSession, name)
     df.write.mode(mode).format(fmt).saveAsTable(name)
 
 
@@ -40,11 +50,12 @@ def create_external_table(
     comment: str | None = None,
 ) -> None:
     """Declare a delimited external table at ``location``; dropping it keeps the files."""
+    ensure_table_database(spark, name)
     options = ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in text_options(sep).items())
     comment_sql = f" COMMENT {_sql_string(comment)}" if comment else ""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     spark.sql(
-        f"CREATE TABLE {_quote(name)} ({_ddl_columns(schema)}) USING csv "
+        f"CREATE TABLE {quote_name(name)} ({_ddl_columns(schema)}) USING csv "
         f"OPTIONS ({options}) LOCATION {_sql_string(location)}{comment_sql}"
     )
 
