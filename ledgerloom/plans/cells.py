@@ -152,11 +152,16 @@ CELLS_BULK_LOAD_SQL = " UNION ALL ".join(
 
 
 def cells_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Named columns of the requested employee rows; absent rows and cells read as NULL."""
+    """Named columns of the requested employee rows; absent rows and cells read as NULL.
+
+    Every merge rule is per row key, so the change log is first narrowed to the
+    requested keys; that filter reaches the Parquet scan, and only the row
+    groups that can hold those keys are read.
+    """
     keys = spark.createDataFrame([(k,) for k in LOOKUP_KEYS], "row_key string")
-    return lookup_rows(live_table(spark, input_dir), keys, LOOKUP_COLUMNS).select(
-        "row_key", *LOOKUP_COLUMNS
-    )
+    changes = _changes(spark, input_dir).where(F.col("row_key").isin(list(LOOKUP_KEYS)))
+    live = CellState.from_changes(changes, DECLARED_FAMILIES).live()
+    return lookup_rows(live, keys, LOOKUP_COLUMNS).select("row_key", *LOOKUP_COLUMNS)
 
 
 def _pivot_sql(columns) -> str:
