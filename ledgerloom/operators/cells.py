@@ -143,14 +143,17 @@ def cells_to_rows(cells: DataFrame, columns: Mapping[str, tuple[str, str]]) -> D
 
 
 def lookup_rows(
-    cells: DataFrame, keys: DataFrame, columns: Mapping[str, tuple[str, str]]
+    cells: DataFrame, keys: DataFrame, columns: Mapping[str, tuple[str, str]], max_keys: int = 1_000_000
 ) -> DataFrame:
     """Requested row keys, present or not, with the named cells (NULL when absent).
 
-    ``keys`` is a small list of requested keys; it is broadcast to filter the
-    cells before the row assembly.
+    ``keys`` is a list of requested keys; when it is small (checked by a count)
+    it is broadcast to filter the cells before the row assembly.
     """
-    wanted = cells.join(F.broadcast(keys.select("row_key").distinct()), "row_key", "left_semi")
+    from ledgerloom.operators.joins import broadcast_if_small
+
+    requested = broadcast_if_small(keys.select("row_key").distinct(), max_keys)
+    wanted = cells.join(requested, "row_key", "left_semi")
     rows = cells_to_rows(wanted, columns)
     return keys.select("row_key").join(rows, "row_key", "left")
 

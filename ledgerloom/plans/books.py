@@ -97,7 +97,7 @@ def books_rating_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     hist = rating_histogram(_books(spark, input_dir), _ratings(spark, input_dir))
     out = fresh_dir(spark, "books_rating_histogram")
-    write_delimited(hist.coalesce(1), out, sep="\t")
+    write_delimited(hist, out, sep="\t")
     return read_delimited_folder(spark, out, HISTOGRAM_SCHEMA, sep="\t")
 
 

@@ -21,11 +21,11 @@ from ledgerloom.functions.text import field, split_fields, strip_trailing_cr
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files as a line table ``file_name, line_no, value``.
 
-    Blank lines are records too.  Line numbers are exact per file: Spark reads a
-    file in splits, so the position is taken at the scan (split start, then the
-    order inside the split) and turned into a 1-based number with a window per
-    file.  The window runs per file, so no single task ever holds more than one
-    file's lines.
+    Blank lines are records too.  Line numbers are exact per file even when a
+    file is read in many splits, without gathering a file into one task: the
+    scan tags each line with its split and a position that is contiguous
+    inside the split; a small table of line counts per split (one row per
+    split) gives each split its offset within the file, and is broadcast back.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -35,10 +35,17 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    order = Window.partitionBy("file_name").orderBy("_split", "_pos")
-    return raw.select(
+    splits = raw.groupBy("file_name", "_split").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = raw.join(F.broadcast(offsets), ["file_name", "_split"])
+    return numbered.select(
         "file_name",
-        F.row_number().over(order).cast("long").alias("line_no"),
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
         "value",
     )
 

@@ -109,3 +109,26 @@ def test_recommendations_are_unread_and_ranked(spark):
     metrics = {r["method"]: r for r in recommendations.reader_rating_prediction(spark, path).collect()}
     assert set(metrics) == {"global_mean", "biases", "biases_als"}
     assert all(m["n_scored"] > 0 and m["rmse"] >= 0 for m in metrics.values())
+
+
+def test_read_lines_numbers_lines_across_splits(spark, scratch):
+    # Made-up files: one long enough to be read in several splits, one with blank lines.
+    base = scratch.replace("file:", "")
+    os.makedirs(base + "/txt", exist_ok=True)
+    big = [f"line {i} " + "x" * (i % 50) for i in range(20000)]
+    with open(base + "/txt/big.txt", "w") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(base + "/txt/small.txt", "w") as fh:
+        fh.write("a\n\n c\n")
+    from ledgerloom.sources.files import read_lines
+
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_lines(spark, base + "/txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got_big = sorted((r["line_no"], r["value"]) for r in rows if r["file_name"].endswith("big.txt"))
+    assert got_big == [(i + 1, v) for i, v in enumerate(big)]
+    got_small = sorted((r["line_no"], r["value"]) for r in rows if r["file_name"].endswith("small.txt"))
+    assert got_small == [(1, "a"), (2, ""), (3, " c")]
