@@ -67,6 +67,13 @@ def frequency_where(
     return frequency(df.where(F.col(key).isin(list(allowed)) & predicate), [key], out)
 
 
+def frequency_with_leader(df: DataFrame, key: str, out: str = "n", flag: str = "is_leader") -> DataFrame:
+    """Rows per key, with exactly one row flagged: the largest count, ties to the smallest key."""
+    from ledgerloom.operators.ranking import flag_leader
+
+    return flag_leader(frequency(df, [key], out), key, out, flag)
+
+
 def floor_div(num: Column, den: Column) -> Column:
     """Exact integer floor of ``num / den`` for integral columns (no float rounding)."""
     return (num - F.pmod(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")

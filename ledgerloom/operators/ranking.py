@@ -106,6 +106,11 @@ def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc() for k in keys])
 
 
+def in_input_order(lines: DataFrame) -> DataFrame:
+    """Lines of a line table back in file order: file name (byte order), then line number."""
+    return lines.orderBy(F.col("file_name").asc(), F.col("line_no").asc())
+
+
 def take_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
     """``n`` rows; with ``order_by`` the same ``n`` rows on every run."""
     if order_by:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import DECIMAL_TEXT, parse_decimal
 from ledgerloom.functions.text import field
 from ledgerloom.operators.quarantine import first_failure, publish_split
-from ledgerloom.operators.ranking import best_per_group, flag_leader
+from ledgerloom.operators.aggregates import frequency_above, frequency_where, frequency_with_leader
+from ledgerloom.operators.ranking import best_per_group
 from ledgerloom.operators.rows import normalise_choice
 from ledgerloom.operators.sketches import group_quantiles
 from ledgerloom.session import fresh_dir, read_input
@@ -168,9 +169,7 @@ def cars_horsepower_over_200(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cars per horsepower value strictly above 200 (field 5, header and junk skipped)."""
     hp = parse_decimal(field(F.col("fields"), 5))
     lines = car_fields(spark, input_dir).select(hp.alias("horsepower"))
-    return lines.where(F.col("horsepower") > 200).groupBy("horsepower").agg(
-        F.count(F.lit(1)).alias("n_cars")
-    )
+    return frequency_above(lines, "horsepower", 200, out="n_cars")
 
 
 CARS_HORSEPOWER_OVER_200_SQL = _CAR_LINES_SQL + rf"""
@@ -187,10 +186,8 @@ def light_cars_by_cylinders(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = car_fields(spark, input_dir).select(
         field(f, 3).alias("cyl_text"), parse_decimal(field(f, 6)).alias("weight")
     )
-    light = lines.where(F.col("cyl_text").isin("3", "4", "6") & (F.col("weight") < 2500))
-    return light.groupBy(F.col("cyl_text").cast("int").alias("cylinders")).agg(
-        F.count(F.lit(1)).alias("n_cars")
-    )
+    counts = frequency_where(lines, "cyl_text", ["3", "4", "6"], F.col("weight") < 2500, out="n_cars")
+    return counts.select(F.col("cyl_text").cast("int").alias("cylinders"), "n_cars")
 
 
 LIGHT_CARS_BY_CYLINDERS_SQL = _CAR_LINES_SQL + rf"""
@@ -211,8 +208,7 @@ def model75_cars_by_origin(spark: SparkSession, input_dir: str) -> DataFrame:
     matching = lines.where(
         (F.col("model_text") == "75") & F.lower("origin").isin([o.lower() for o in ORIGINS])
     )
-    counts = matching.groupBy("origin").agg(F.count(F.lit(1)).alias("n_cars"))
-    return flag_leader(counts, "origin", "n_cars").select("origin", "n_cars", "is_leader")
+    return frequency_with_leader(matching, "origin", out="n_cars").select("origin", "n_cars", "is_leader")
 
 
 MODEL75_CARS_BY_ORIGIN_SQL = _CAR_LINES_SQL + r"""

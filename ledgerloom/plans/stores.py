@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import parse_iso_date
 from ledgerloom.functions.numbers import parse_money
-from ledgerloom.operators.joins import decode, dimension_totals
+from ledgerloom.operators.joins import decode, dimension_totals, enrich, inner_join
+from ledgerloom.operators.rows import filter_threshold
 from ledgerloom.operators.quarantine import first_failure, publish_split
 from ledgerloom.operators.ranking import best_per_group
 from ledgerloom.operators.sketches import approx_distinct_per_key
@@ -168,9 +169,7 @@ WHERE regexp_full_match(store_id, '[0-9]+') AND txn_date IS NOT NULL AND amount
 def store_txns_with_store(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every transaction once, with its store's name and type (NULL when unknown)."""
     stores = reduced_stores(_stores(spark, input_dir)).select("store_id", "store_name", "store_type")
-    return _txns(spark, input_dir).join(stores, "store_id", "left").select(
-        *TXN_COLUMNS, "store_name", "store_type"
-    )
+    return enrich(_txns(spark, input_dir), stores, "store_id").select(*TXN_COLUMNS, "store_name", "store_type")
 
 
 STORE_TXNS_WITH_STORE_SQL = _TYPED_SQL + """
@@ -226,9 +225,7 @@ def store_sales_report(
     )
     stores = reduced_stores(spark.table(stores_table)).select("store_id", "store_name", "store_type")
     typed = typed_txns(spark.table(txns_table))
-    report = typed.join(stores, "store_id", "inner").select(
-        "store_id", "store_name", "store_type", "txn_date", "amount"
-    )
+    report = inner_join(typed, stores, "store_id", ["store_id", "store_name", "store_type", "txn_date", "amount"])
     report.write.insertInto(report_table, overwrite=True)
     return spark.table(report_table)
 
@@ -329,7 +326,7 @@ GROUP BY 1 ORDER BY n_txns DESC, txn_date ASC LIMIT 1
 def small_txns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whole transaction rows (text unchanged) whose typed amount is at most 20.00."""
     raw = _txns(spark, input_dir)
-    return raw.where(parse_money("amount") <= F.lit(20).cast(MONEY)).select(*TXN_COLUMNS)
+    return filter_threshold(raw, parse_money("amount"), "<=", F.lit(20).cast(MONEY)).select(*TXN_COLUMNS)
 
 
 SMALL_TXNS_SQL = _TYPED_SQL + """

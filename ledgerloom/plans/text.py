@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.text import byte_length, strip_trailing_cr, words
+from ledgerloom.functions.text import strip_trailing_cr, words
 from ledgerloom.operators.aggregates import count_rows, word_count as count_words
-from ledgerloom.operators.ranking import sort_by_key, top_n
+from ledgerloom.operators.ranking import in_input_order, top_n
+from ledgerloom.operators.rows import filter_by_length
 from ledgerloom.operators.sketches import heavy_hitters
 from ledgerloom.session import fresh_dir, read_input
 from ledgerloom.sources.sinks import read_delimited_folder, write_delimited
@@ -60,8 +61,7 @@ WORD_COUNT_SQL = _WORDS_SQL + "\nSELECT word, count(*) AS n FROM words GROUP BY
 def long_lines_in_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lines longer than 15 bytes (without a trailing CR), in file and line order."""
     lines = _lines(spark, input_dir).withColumn("value", strip_trailing_cr("value"))
-    kept = lines.where(byte_length("value") > 15)
-    return sort_by_key(kept, ["file_name", "line_no"])
+    return in_input_order(filter_by_length(lines, "value", longer_than=15))
 
 
 LONG_LINES_IN_ORDER_SQL = r"""

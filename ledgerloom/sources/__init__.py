@@ -4,6 +4,7 @@ from ledgerloom.sources.files import (
     fixed_width_fields,
     read_delimited,
     read_fixed_width,
+    read_lenient,
     read_lines,
     read_quoted,
     split_lines,
@@ -19,5 +20,5 @@ from ledgerloom.sources.tables import (
 __all__ = [
     "fixed_width_fields", "load_external_table", "load_table", "overwrite_table",
     "read_delimited", "read_delimited_folder", "read_fixed_width", "read_lines",
-    "read_quoted", "scan_table", "split_lines", "write_delimited", "write_partitioned",
+    "read_lenient", "read_quoted", "scan_table", "split_lines", "write_delimited", "write_partitioned",
 ]

@@ -66,22 +66,72 @@ def read_delimited(
     """Parse delimited lines by position; drop rows whose required fields fail.
 
     ``layout`` lists ``(name, 1-based position, type)``.  Text fields are kept as
-    written; typed fields are cast with ``try_cast``, so junk becomes NULL.  A
+    written; typed fields must have the exact shape (``strict_value``), so junk,
+    'NaN' and fractions in whole-number fields become NULL.  A
     row is dropped when any ``required`` field is NULL after parsing, which also
     removes header lines and short lines.
     """
     parsed = split_lines(lines, sep)
     cols = [F.col(k) for k in keep]
     for name, pos, dtype in layout:
-        raw = field(F.col("fields"), pos)
-        is_text = dtype == "string" or isinstance(dtype, T.StringType)
-        cols.append((raw if is_text else F.trim(raw).try_cast(dtype)).alias(name))
+        cols.append(strict_value(field(F.col("fields"), pos), dtype).alias(name))
     out = parsed.select(*cols)
     for name in required:
         out = out.where(F.col(name).isNotNull())
     return out
 
 
+def strict_value(raw, dtype: T.DataType | str):
+    """A text field parsed by exact shape: whole numbers for integer types, plain
+    decimal text for fractional types, ``yyyy-MM-dd`` for dates; NULL otherwise."""
+    from ledgerloom.functions.dates import parse_iso_date
+    from ledgerloom.functions.numbers import DECIMAL_TEXT, SIGNED_INTEGER
+
+    dtype = T._parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
+    text = F.trim(raw)
+    if isinstance(dtype, T.StringType):
+        return raw
+    if isinstance(dtype, T.DateType):
+        return parse_iso_date(raw)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.when(text.rlike(SIGNED_INTEGER), text.try_cast(dtype))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
+
+
+def lenient_value(raw, dtype: T.DataType | str):
+    """Read a text field as a declared warehouse column would: NULL when it does not parse.
+
+    Whole-number columns read decimal text truncated toward zero ('36748.74'
+    in an INT column is 36748); dates must be ``yyyy-MM-dd`` real days; doubles
+    and decimals must be plain decimal text (no 'NaN', no exponent).
+    """
+    from ledgerloom.functions.dates import parse_iso_date
+    from ledgerloom.functions.numbers import DECIMAL_TEXT
+
+    dtype = T._parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
+    text = F.trim(raw)
+    if isinstance(dtype, T.StringType):
+        return raw
+    if isinstance(dtype, T.DateType):
+        return parse_iso_date(raw)
+    number = F.when(text.rlike(DECIMAL_TEXT), text)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return number.try_cast("decimal(38,10)").try_cast(dtype)
+    return number.try_cast(dtype)
+
+
+def read_lenient(
+    lines: DataFrame, sep: str, layout: Sequence[tuple[str, int, T.DataType | str]],
+    keep: Sequence[str] = ("file_name", "line_no"),
+) -> DataFrame:
+    """Typed read that keeps every line; a field that does not parse becomes NULL."""
+    parsed = split_lines(lines, sep)
+    cols = [F.col(k) for k in keep]
+    for name, pos, dtype in layout:
+        cols.append(lenient_value(field(F.col("fields"), pos), dtype).alias(name))
+    return parsed.select(*cols)
+
+
 def read_quoted(
     spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, sep: str = ";",
     header: bool = True,

@@ -86,3 +86,23 @@ def test_words_and_bytes(spark):
 
 def test_strip_quotes(spark):
     assert _one(spark, ['"0027287599"', 'a"b', None], strip_quotes) == ["0027287599", "ab", None]
+
+
+def test_read_lenient_and_read_delimited(spark):
+    from ledgerloom.sources.files import read_delimited, read_lenient
+
+    # Made-up comma lines in the shape of a transactions export: a bad date, a fraction
+    # in an INT column, junk amounts, a short line and a header.
+    lines = spark.createDataFrame(
+        [("f", 1, "store_id,txn_dt,txn_amt"), ("f", 2, "101,2015-01-02,36748.74"),
+         ("f", 3, "102,2015-02-30,-4.5\r"), ("f", 4, "103,2015-03-01,NaN"), ("f", 5, "104")],
+        "file_name string, line_no long, value string",
+    )
+    layout = [("store_id", 1, "int"), ("txn_dt", 2, "date"), ("txn_amt", 3, "double"), ("whole", 3, "int")]
+    got = [tuple(r)[2:] for r in read_lenient(lines, ",", layout).orderBy("line_no").collect()]
+    assert got == [
+        (None, None, None, None), (101, dt.date(2015, 1, 2), 36748.74, 36748),
+        (102, None, -4.5, -4), (103, dt.date(2015, 3, 1), None, None), (104, None, None, None),
+    ]
+    strict = read_delimited(lines, ",", [("store_id", 1, "int"), ("txn_amt", 3, "double")], required=["store_id", "txn_amt"])
+    assert [tuple(r)[2:] for r in strict.orderBy("line_no").collect()] == [(101, 36748.74), (102, -4.5)]
