@@ -319,3 +319,35 @@ def car_origin_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = rows.where(F.col("origin").isNotNull())
     features = [n for n, _ in MEASURES]
     return classify_holdout(rows, "origin", features)
+
+
+def car_line_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per export file: lines read, car lines, and rejected lines by reason.
+
+    A data-quality report over the same parse as ``cars_clean_load``; reasons
+    are the first failing check (blank, field count, or the first field that is
+    not a number).
+    """
+    tagged = parse_cars(car_fields(spark, input_dir))
+    return tagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reason").isNull()).alias("n_cars"),
+        F.count_if(F.col("reason") == "blank").alias("n_blank"),
+        F.count_if(F.col("reason") == "field_count").alias("n_wrong_field_count"),
+        F.count_if(F.col("reason").startswith("bad_")).alias("n_bad_number"),
+    )
+
+
+CAR_LINE_QUALITY_SQL = f"""
+WITH cars AS ({CARS_CLEAN_LOAD_SQL}), lines AS (
+  SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS value,
+         string_split(regexp_replace(regexp_replace(value, '\\r$', ''), ';+$', ''), ';') AS f
+  FROM car_lines
+)
+SELECT l.file_name, count(*) AS n_lines, count(c.line_no) AS n_cars,
+       count(*) FILTER (WHERE trim(l.value, ' ') = '') AS n_blank,
+       count(*) FILTER (WHERE trim(l.value, ' ') <> '' AND len(l.f) <> 9) AS n_wrong_field_count,
+       count(*) FILTER (WHERE trim(l.value, ' ') <> '' AND len(l.f) = 9 AND c.line_no IS NULL) AS n_bad_number
+FROM lines l LEFT JOIN cars c ON l.file_name = c.file_name AND l.line_no = c.line_no
+GROUP BY l.file_name
+"""

@@ -224,3 +224,33 @@ def people_per_city_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 PEOPLE_PER_CITY_SORTED_SQL = "SELECT city, count(*) AS n_people FROM people GROUP BY city ORDER BY city"
+
+
+ROUTE_COUNTS_SCHEMA = T.StructType([
+    T.StructField("person_id", T.LongType()),
+    T.StructField("score", T.StringType()),
+    T.StructField("route", T.StringType()),
+])
+
+
+def people_parity_sets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the even, odd and other score sets as three folders in one pass; count each.
+
+    One partitioned write (``route=even|odd|other``) fills all three sets; the
+    counts are read back from the written folders, so they describe what was
+    published.
+    """
+    routed = score_parity_split(spark, input_dir)
+    out = fresh_dir(spark, "people_parity_sets")
+    write_partitioned(routed, out, ["route"])
+    back = spark.read.schema(ROUTE_COUNTS_SCHEMA).parquet(out)
+    return back.groupBy("route").agg(F.count(F.lit(1)).alias("n_people"))
+
+
+PEOPLE_PARITY_SETS_SQL = """
+SELECT CASE WHEN coalesce(regexp_full_match(trim(score, ' '), '-?[0-9]+'), false)
+            THEN CASE WHEN CAST(right(trim(score, ' '), 1) AS INTEGER) % 2 = 0 THEN 'even' ELSE 'odd' END
+            ELSE 'other' END AS route,
+       count(*) AS n_people
+FROM people GROUP BY 1
+"""

@@ -211,3 +211,32 @@ def approx_station_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
     daily = daily_readings(spark, input_dir).where(F.col("t_max").isNotNull())
     daily = daily.withColumn("year", F.year("day"))
     return group_quantiles(daily, ["station", "year"], "t_max", [0.95], ["p95_t_max"], count_col="n_days")
+
+
+def station_year_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per station and year: days reported, calendar days, missing readings and resends.
+
+    Shows where a station's record has gaps: ``n_days`` against the days of
+    the year, days whose maximum or minimum is missing, and resent lines.
+    """
+    daily = daily_readings(spark, input_dir)
+    year = F.year("day")
+    days_in_year = F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1)))
+    return daily.groupBy("station", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.first(days_in_year).alias("calendar_days"),
+        F.count_if(F.col("t_max").isNull()).alias("n_missing_max"),
+        F.count_if(F.col("t_min").isNull()).alias("n_missing_min"),
+        F.sum("n_resends").alias("n_resends"),
+    )
+
+
+STATION_YEAR_COVERAGE_SQL = _DAILY_SQL + """
+SELECT station, CAST(year(day) AS INTEGER) AS year, count(*) AS n_days,
+       CAST(date_diff('day', make_date(CAST(year(day) AS INTEGER), 1, 1),
+                      make_date(CAST(year(day) AS INTEGER) + 1, 1, 1)) AS INTEGER) AS calendar_days,
+       count(*) FILTER (WHERE t_max IS NULL) AS n_missing_max,
+       count(*) FILTER (WHERE t_min IS NULL) AS n_missing_min,
+       sum(n_resends) AS n_resends
+FROM daily GROUP BY 1, 2, 4
+"""
