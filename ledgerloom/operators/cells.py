@@ -111,6 +111,23 @@ class CellState:
         )
         return CellState(puts, cells, fams)
 
+    @staticmethod
+    def combine(states: Sequence[CellState]) -> CellState:
+        """Merge any number of states with one aggregation per part."""
+        parts = []
+        for part in CellState.PARTS:
+            frames = [getattr(st, part) for st in states]
+            union = frames[0]
+            for f in frames[1:]:
+                union = union.unionByName(f)
+            parts.append(union)
+        puts = parts[0].groupBy(*CELL_KEY).agg(F.max(F.struct("seq", "value")).alias("_p")).select(
+            *CELL_KEY, F.col("_p.value").alias("value"), F.col("_p.seq").alias("seq")
+        )
+        cells = parts[1].groupBy(*CELL_KEY).agg(F.max("del_seq").alias("del_seq"))
+        fams = parts[2].groupBy(*FAMILY_KEY).agg(F.max("del_seq").alias("del_seq"))
+        return CellState(puts, cells, fams)
+
     def live(self) -> DataFrame:
         """The live cells: latest puts not covered by a newer-or-equal delete."""
         return _without(_without(self.puts, self.cell_deletes, CELL_KEY), self.family_deletes, FAMILY_KEY)

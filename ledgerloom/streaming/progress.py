@@ -1,10 +1,16 @@
 """Versioned folders with completion markers, for restartable incremental jobs.
 
-A job writes each new version of its state to ``root/v=N`` and then a marker
-file ``root/v=N/_COMMITTED``.  On restart it resumes from the largest committed
+A job writes each new version to ``root/v=N`` and then a marker file
+``root/v=N/_COMMITTED``.  On restart it resumes from the largest committed
 version; a version that was being written when the job stopped has no marker
-and is simply written again.  Files go through the Hadoop file system API, so
-the root may be on any shared storage Spark can write to.
+and is simply written again.
+
+A version is either a *base* (the whole state, marked ``_BASE`` as well) or a
+*delta* (only what one batch changed).  The current state is the latest base
+plus the deltas after it; every few batches a job folds them into a new base,
+so a batch writes what it changed rather than the whole table.  Files go
+through the Hadoop file system API, so the root may be on any shared storage
+Spark can write to.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 MARKER = "_COMMITTED"
+BASE = "_BASE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,11 +41,30 @@ def list_complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
+def mark_complete(spark: SparkSession, path: str, base: bool = False) -> None:
+    """Commit a version folder; ``base=True`` marks it as holding the whole state."""
     fs, p, jvm = _fs(spark, path)
+    if base:
+        fs.create(jvm.org.apache.hadoop.fs.Path(p, BASE), True).close()
     fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
 
 
+def base_and_deltas(spark: SparkSession, root: str, below: int | None = None) -> tuple[int | None, list[int]]:
+    """The latest committed base (or None) and the committed deltas after it.
+
+    Only versions below ``below`` count, so a replayed batch sees exactly the
+    state it saw the first time.
+    """
+    versions = [v for v in list_complete_versions(spark, root) if below is None or v < below]
+    fs, _, jvm = _fs(spark, root)
+    base = None
+    for v in reversed(versions):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/v={v}/{BASE}")):
+            base = v
+            break
+    return base, [v for v in versions if base is None or v > base]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p, _ = _fs(spark, path)
     out = fs.create(p, True)

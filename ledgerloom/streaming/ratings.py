@@ -22,7 +22,7 @@ from ledgerloom.functions.dates import instant_as_ntz, ntz_as_instant
 from ledgerloom.functions.text import strip_quotes
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import RATINGS
-from ledgerloom.streaming.progress import list_complete_versions, mark_complete
+from ledgerloom.streaming.progress import base_and_deltas, mark_complete
 
 RATING_COLUMNS = ["user_id", "isbn", "rating", "rated_at", "ingested_at"]
 # Ratings may arrive up to 30 days after they were given; one more day of margin.
@@ -143,20 +143,32 @@ RATINGS_STREAM_DEDUP_SQL = "SELECT DISTINCT user_id, isbn, rating, rated_at, ing
 # --------------------------------------------------------------------------- book stats
 
 
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    older = [v for v in list_complete_versions(spark, root) if v < batch_id]
-    return older[-1] if older else None
+def _latest_per_book(spark: SparkSession, table_root: str, below: int | None = None) -> DataFrame | None:
+    """The keyed table: per book, its row from the newest committed version holding it."""
+    base, deltas = base_and_deltas(spark, table_root, below)
+    versions = ([base] if base is not None else []) + deltas
+    if not versions:
+        return None
+    frames = [spark.read.parquet(f"{table_root}/v={v}").withColumn("_v", F.lit(v)) for v in versions]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    latest = rows.groupBy("isbn").agg(F.max(F.struct("_v", "n_ratings", "sum_rating")).alias("_r"))
+    return latest.select("isbn", "_r.n_ratings", "_r.sum_rating")
 
 
 def book_stats_job(
     spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, compact_every: int = 16,
 ) -> DataFrame:
     """Keep running count and sum of ratings per book in a keyed result table.
 
-    The stream aggregates per book (state kept by Spark between batches) in
-    update mode; each batch's changed books replace their rows in the result,
-    written as a new version ``root/table/v=<batch id>``.
+    The stream aggregates per book (Spark keeps the running totals in its
+    state store) in update mode, so each batch emits only the books it
+    changed, with their new totals.  Those rows are committed as version
+    ``root/table/v=<batch id>``; every ``compact_every`` batches the versions
+    are folded into a new base.  The table is, per book, the row of the newest
+    version holding it.
     """
     feed = rating_feed(spark, folder, file_glob, max_files_per_trigger)
     totals = feed.where(F.col("rating").isNotNull()).groupBy(strip_quotes("isbn").alias("isbn")).agg(
@@ -165,22 +177,20 @@ def book_stats_job(
     table_root = f"{root}/table"
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        prev = _previous_version(spark, table_root, batch_id)
+        _, deltas = base_and_deltas(spark, table_root, batch_id)
         target = f"{table_root}/v={batch_id}"
-        if prev is None:
-            merged = changed
-        else:
-            old = spark.read.parquet(f"{table_root}/v={prev}")
-            merged = old.join(changed.select("isbn"), "isbn", "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(target)
-        mark_complete(spark, target)
+        fold = len(deltas) >= compact_every
+        if fold:
+            older = _latest_per_book(spark, table_root, batch_id)
+            changed = older.join(changed.select("isbn"), "isbn", "left_anti").unionByName(changed)
+        changed.write.mode("overwrite").parquet(target)
+        mark_complete(spark, target, base=fold)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)
     run_until_caught_up(writer, f"{root}/checkpoint")
-    latest = list_complete_versions(spark, table_root)
-    if not latest:
+    table = _latest_per_book(spark, table_root)
+    if table is None:
         return spark.createDataFrame([], "isbn string, n_ratings long, sum_rating long, mean_rating double")
-    table = spark.read.parquet(f"{table_root}/v={latest[-1]}")
     return table.select(
         "isbn", "n_ratings", "sum_rating", (F.col("sum_rating") / F.col("n_ratings")).alias("mean_rating")
     )

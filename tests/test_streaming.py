@@ -59,11 +59,11 @@ def test_rating_streams_survive_restart(spark, scratch):
     _arrive(paths, feed, [0, 1])
     rstream.ratings_hourly_job(spark, feed, root + "/h", max_files_per_trigger=1)
     rstream.ratings_dedup_job(spark, feed, root + "/d", max_files_per_trigger=1)
-    rstream.book_stats_job(spark, feed, root + "/b", max_files_per_trigger=1)
+    rstream.book_stats_job(spark, feed, root + "/b", max_files_per_trigger=1, compact_every=1)
     _arrive(paths, feed, [2, 3])
     hourly = rstream.ratings_hourly_job(spark, feed, root + "/h", max_files_per_trigger=1)
     dedup = rstream.ratings_dedup_job(spark, feed, root + "/d", max_files_per_trigger=1)
-    stats = rstream.book_stats_job(spark, feed, root + "/b", max_files_per_trigger=1)
+    stats = rstream.book_stats_job(spark, feed, root + "/b", max_files_per_trigger=1, compact_every=1)
 
     allr = spark.read.parquet(os.path.join(input_dir(SMALL), "ratings.parquet"))
     want_hourly = allr.groupBy(F.date_trunc("hour", "rated_at").cast("timestamp_ntz").alias("window_start")).agg(
@@ -81,9 +81,12 @@ def test_cell_stream_survives_restart(spark, scratch):
     paths, feed = _staged_feed(scratch, "cell_changes")
     root = scratch + "/cells"
     _arrive(paths, feed, [0])
-    cell_stream.cells_stream_job(spark, feed, root, max_files_per_trigger=1)
+    cell_stream.cells_stream_job(spark, feed, root, max_files_per_trigger=1, compact_every=2)
     _arrive(paths, feed, [1, 2, 3])
-    live = cell_stream.cells_stream_job(spark, feed, root, max_files_per_trigger=1)
+    live = cell_stream.cells_stream_job(spark, feed, root, max_files_per_trigger=1, compact_every=2)
+    from ledgerloom.streaming.progress import base_and_deltas
+
+    assert base_and_deltas(spark, root + "/state")[0] == 2
     changes = spark.read.parquet(os.path.join(input_dir(SMALL), "cell_changes.parquet"))
     want = CellState.from_changes(changes, cell_stream.DECLARED_FAMILIES).live()
     assert normalise(live.collect()) == normalise(want.collect())
@@ -92,8 +95,8 @@ def test_cell_stream_survives_restart(spark, scratch):
 
     last = list_complete_versions(spark, root + "/state")[-1]
     tail = spark.read.parquet(paths[3])
-    path = cell_stream.merge_batch(spark, tail, root + "/state", last)
-    again = CellState.read(spark, path).live()
+    cell_stream.merge_batch(spark, tail, root + "/state", last, compact_every=2)
+    again = cell_stream.current_state(spark, root + "/state").live()
     assert normalise(again.collect()) == normalise(want.collect())
 
 
