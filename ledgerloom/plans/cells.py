@@ -23,7 +23,6 @@ from ledgerloom.operators.cells import (
     lookup_rows,
     rows_to_cells,
     scan_cells,
-    undeclared_changes,
 )
 from ledgerloom.session import fresh_dir, read_input
 from ledgerloom.sources.tables import load_table

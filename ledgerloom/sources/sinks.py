@@ -1,10 +1,9 @@
 """Text-folder writers that keep values exactly as they are.
 
-Spark's CSV writer trims leading and trailing white space by default and writes
-NULL and the empty string alike; both are switched off here (an empty string is
-written as ``""``, Spark's default).  NULL is written
-as ``\\N`` (the usual marker of delimited warehouse tables) so a folder read back
-with ``read_delimited_folder`` gives the same rows.
+Spark's CSV writer trims leading and trailing white space by default; that is
+switched off here.  NULL is written as ``\\N`` (the usual marker of delimited
+warehouse tables) and the empty string as ``""``, so a folder read back with
+``read_delimited_folder`` gives the same rows, spaces included.
 """
 
 from __future__ import annotations
