@@ -23,7 +23,7 @@ from ledgerloom.operators.aggregates import frequency_above, frequency_where, fr
 from ledgerloom.operators.ranking import best_per_group
 from ledgerloom.operators.rows import normalise_choice
 from ledgerloom.operators.sketches import group_quantiles
-from ledgerloom.session import fresh_dir, read_input
+from ledgerloom.session import fresh_dir, read_input, stage
 from ledgerloom.sources.files import split_lines
 from ledgerloom.sources.tables import load_table
 
@@ -294,7 +294,8 @@ def car_mpg_regression(spark: SparkSession, input_dir: str) -> DataFrame:
     from ledgerloom.operators.models import least_squares
 
     features = [n for n, _ in MEASURES if n != "mpg"]
-    return least_squares(model_rows(spark, input_dir), "mpg", features)
+    rows = stage(model_rows(spark, input_dir), fresh_dir(spark, "car_mpg_regression"))
+    return least_squares(rows, "mpg", features)
 
 
 def car_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -304,7 +305,7 @@ def car_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     from ledgerloom.operators.models import kmeans_clusters
 
-    rows = model_rows(spark, input_dir)
+    rows = stage(model_rows(spark, input_dir), fresh_dir(spark, "car_clusters"))
     return kmeans_clusters(
         rows, ["displacement", "weight", "horsepower", "mpg"], k=4,
         keep=["file_name", "line_no", "car", "origin"],
@@ -316,7 +317,7 @@ def car_origin_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     from ledgerloom.operators.models import classify_holdout
 
     rows = model_rows(spark, input_dir).withColumn("origin", normalise_choice("origin", ORIGINS))
-    rows = rows.where(F.col("origin").isNotNull())
+    rows = stage(rows.where(F.col("origin").isNotNull()), fresh_dir(spark, "car_origin_classifier"))
     features = [n for n, _ in MEASURES]
     return classify_holdout(rows, "origin", features)
 

@@ -60,3 +60,15 @@ def ensure_database(spark: SparkSession, name: str = CATALOG_DATABASE) -> str:
         location = fresh_dir(spark, f"warehouse_{name}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    Used before work that reads its input many times (model fitting): the
+    lineage is cut, so each pass reads the staged columns instead of parsing
+    the raw input again, and a lost executor re-reads files instead of
+    recomputing the whole plan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
