@@ -7,14 +7,10 @@ seq`` (``seq`` is the version of the put that wrote it).  A change log adds
 The merge rule is order-free.  A cell's latest put is its put with the largest
 ``seq`` (ties to the greater value); the cell is live unless a cell delete, or
 a family delete of its row and family, has ``seq`` at least that put's.  Only
-three maxima per key matter, so the state of a table is
-
-* ``puts``         latest put per cell,
-* ``cell_deletes`` largest cell-delete ``seq`` per cell,
-* ``family_deletes`` largest family-delete ``seq`` per (row, family),
-
-and merging a batch is a union followed by a grouped maximum: commutative,
-associative and idempotent.  Batches may arrive in any order, any number of
+three maxima per key matter - the latest put per cell, the largest cell delete
+per cell and the largest family delete per (row, family) - so the state of a
+table is one table of those maxima (``CellState``), and merging a batch is a
+union followed by a grouped maximum: commutative, associative and idempotent.  Batches may arrive in any order, any number of
 times, and a delete never lets an older value come back.  Every step is a
 keyed aggregation or a keyed left join, so a hot row is combined on the
 mappers and no row's cells are ever gathered into one task.
@@ -82,63 +78,57 @@ def undeclared_changes(changes: DataFrame, families: Sequence[str]) -> DataFrame
 
 @dataclass
 class CellState:
-    """Mergeable state of a keyed table (see the module notes)."""
+    """Mergeable state of a keyed table, kept as one table of marks.
 
-    puts: DataFrame
-    cell_deletes: DataFrame
-    family_deletes: DataFrame
+    One row per cell key ``(row_key, family, qualifier)`` with ``put`` (the
+    latest put as a struct of ``seq`` and ``value``), ``cell_del`` (largest cell
+    delete) and ``fam_del`` (largest family delete, on rows whose qualifier is
+    NULL).  Merging states is a union and a grouped maximum of each column.
+    """
 
-    PARTS = ("puts", "cell_deletes", "family_deletes")
+    marks: DataFrame
 
     @staticmethod
     def from_changes(changes: DataFrame, families: Sequence[str]) -> CellState:
+        """State of a change log: one keyed aggregation of the declared families' changes."""
         declared = changes.where(F.col("family").isin(list(families)))
-        return CellState(
-            latest_puts(declared, families),
-            delete_marks(declared, "delete_cell", CELL_KEY),
-            delete_marks(declared, "delete_family", FAMILY_KEY),
-        )
-
-    def merge(self, other: CellState) -> CellState:
-        puts = self.puts.unionByName(other.puts).groupBy(*CELL_KEY).agg(
-            F.max(F.struct("seq", "value")).alias("_p")
-        ).select(*CELL_KEY, F.col("_p.value").alias("value"), F.col("_p.seq").alias("seq"))
-        cells = self.cell_deletes.unionByName(other.cell_deletes).groupBy(*CELL_KEY).agg(
-            F.max("del_seq").alias("del_seq")
-        )
-        fams = self.family_deletes.unionByName(other.family_deletes).groupBy(*FAMILY_KEY).agg(
-            F.max("del_seq").alias("del_seq")
-        )
-        return CellState(puts, cells, fams)
+        op = F.col("op")
+        return CellState(declared.groupBy(*CELL_KEY).agg(
+            F.max(F.when(op == "put", F.struct("seq", "value"))).alias("put"),
+            F.max(F.when(op == "delete_cell", F.col("seq"))).alias("cell_del"),
+            F.max(F.when(op == "delete_family", F.col("seq"))).alias("fam_del"),
+        ))
 
     @staticmethod
     def combine(states: Sequence[CellState]) -> CellState:
-        """Merge any number of states with one aggregation per part."""
-        parts = []
-        for part in CellState.PARTS:
-            frames = [getattr(st, part) for st in states]
-            union = frames[0]
-            for f in frames[1:]:
-                union = union.unionByName(f)
-            parts.append(union)
-        puts = parts[0].groupBy(*CELL_KEY).agg(F.max(F.struct("seq", "value")).alias("_p")).select(
-            *CELL_KEY, F.col("_p.value").alias("value"), F.col("_p.seq").alias("seq")
-        )
-        cells = parts[1].groupBy(*CELL_KEY).agg(F.max("del_seq").alias("del_seq"))
-        fams = parts[2].groupBy(*FAMILY_KEY).agg(F.max("del_seq").alias("del_seq"))
-        return CellState(puts, cells, fams)
+        """Merge any number of states with one aggregation."""
+        union = states[0].marks
+        for st in states[1:]:
+            union = union.unionByName(st.marks)
+        return CellState(union.groupBy(*CELL_KEY).agg(
+            F.max("put").alias("put"), F.max("cell_del").alias("cell_del"), F.max("fam_del").alias("fam_del"),
+        ))
+
+    def merge(self, other: CellState) -> CellState:
+        return CellState.combine([self, other])
 
     def live(self) -> DataFrame:
         """The live cells: latest puts not covered by a newer-or-equal delete."""
-        return _without(_without(self.puts, self.cell_deletes, CELL_KEY), self.family_deletes, FAMILY_KEY)
+        m = self.marks
+        puts = m.where(
+            F.col("put").isNotNull() & (F.col("cell_del").isNull() | (F.col("put.seq") > F.col("cell_del")))
+        ).select(*CELL_KEY, F.col("put.value").alias("value"), F.col("put.seq").alias("seq"))
+        families = m.where(F.col("fam_del").isNotNull()).groupBy(*FAMILY_KEY).agg(
+            F.max("fam_del").alias("del_seq")
+        )
+        return _without(puts, families, FAMILY_KEY)
 
     def write(self, path: str) -> None:
-        for part in self.PARTS:
-            getattr(self, part).write.mode("overwrite").parquet(f"{path}/{part}")
+        self.marks.write.mode("overwrite").parquet(f"{path}/marks")
 
     @staticmethod
     def read(spark: SparkSession, path: str) -> CellState:
-        return CellState(*[spark.read.parquet(f"{path}/{part}") for part in CellState.PARTS])
+        return CellState(spark.read.parquet(f"{path}/marks"))
 
 
 def live_cells(changes: DataFrame, families: Sequence[str]) -> DataFrame:
