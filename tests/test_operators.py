@@ -115,6 +115,7 @@ def _replay(changes):
 
 
 def _random_changes(rng, n):
+    # Made-up change log: a few rows, both declared families and an undeclared one.
     out = []
     for i in range(n):
         rk = f"emp-{rng.randint(0, 3)}"
