@@ -369,13 +369,14 @@ def tag_ratings(ratings: DataFrame, books: DataFrame) -> DataFrame:
 def ratings_clean_load(
     spark: SparkSession, input_dir: str, table: str = "ledgerloom.ratings_clean",
     quarantine_table: str = "ledgerloom.ratings_quarantine",
+    report_table: str = "ledgerloom.ratings_load_report",
 ) -> DataFrame:
     """Load valid ratings (known book, rating 0..10) once each; quarantine the rest.
 
     One pass tags every row; the tagged rows are staged once, then the valid
     rows are de-duplicated into ``table`` and the rejected rows, with their
     reason, go to ``quarantine_table``.  Counts of read, valid, repeated and
-    rejected rows are written to a one-row report beside the staged data.
+    rejected rows go to a one-row ``report_table``.
     """
     from ledgerloom.operators.quarantine import publish_split
 
@@ -391,7 +392,7 @@ def ratings_clean_load(
         [(counts["read"], n_valid, counts["accepted"] - n_valid, counts["rejected"])],
         "n_read long, n_valid long, n_repeated long, n_rejected long",
     )
-    report.write.parquet(f"{out}/report")
+    load_table(report, report_table, mode="overwrite")
     return published
 
 

@@ -118,12 +118,13 @@ FROM typed
 def store_txns_strict_load(
     spark: SparkSession, input_dir: str, table: str = "ledgerloom.store_txns_clean",
     quarantine_table: str = "ledgerloom.store_txns_quarantine",
+    report_table: str = "ledgerloom.store_txns_load_report",
 ) -> DataFrame:
     """Keep transactions whose store id, date and amount all parse; quarantine the rest.
 
     The rejected rows keep their raw text and the name of the first failing
-    field.  Kept rows are published once each; a one-row report of read,
-    kept, repeated and rejected counts is written beside the staged data.
+    field.  Kept rows are published once each; a one-row ``report_table``
+    holds the read, kept, repeated and rejected counts.
     """
     out = fresh_dir(spark, "store_txns_strict_load")
     raw = _txns(spark, input_dir)
@@ -150,10 +151,11 @@ def store_txns_strict_load(
     )
     published = spark.table(table)
     n_kept = published.count()
-    spark.createDataFrame(
+    report = spark.createDataFrame(
         [(counts["read"], n_kept, counts["accepted"] - n_kept, counts["rejected"])],
         "n_read long, n_kept long, n_repeated long, n_rejected long",
-    ).write.parquet(f"{out}/report")
+    )
+    load_table(report, report_table, mode="overwrite")
     return published
 
 
