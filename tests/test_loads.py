@@ -35,8 +35,8 @@ def test_applying_a_batch_twice_changes_nothing(spark, scratch):
     path = input_dir("odd")
     changes = read_input(spark, path, "cell_changes")
     first = cells.apply_change_batch(spark, changes, scratch, "ledgerloom.t_cells", "ledgerloom.t_rejects")
-    once = sorted(tuple(r) for r in first.collect())
+    once = sorted((tuple(r) for r in first.collect()), key=repr)
     rejects_once = spark.table("ledgerloom.t_rejects").count()
     second = cells.apply_change_batch(spark, changes, scratch, "ledgerloom.t_cells", "ledgerloom.t_rejects")
-    assert sorted(tuple(r) for r in second.collect()) == once
+    assert sorted((tuple(r) for r in second.collect()), key=repr) == once
     assert spark.table("ledgerloom.t_rejects").count() == rejects_once > 0
