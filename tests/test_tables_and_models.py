@@ -132,3 +132,13 @@ def test_read_lines_numbers_lines_across_splits(spark, scratch):
     assert got_big == [(i + 1, v) for i, v in enumerate(big)]
     got_small = sorted((r["line_no"], r["value"]) for r in rows if r["file_name"].endswith("small.txt"))
     assert got_small == [(1, "a"), (2, ""), (3, " c")]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from ledgerloom.__main__ import find_job, main
+
+    assert find_job("word_count").__name__ == "word_count"
+    out = scratch + "/cli"
+    assert main(["line_count", input_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).first()["n_lines"] == spark.read.parquet(
+        input_dir("sf0.001") + "/text_lines.parquet").count()
