@@ -70,6 +70,10 @@ def test_rating_streams_survive_restart(spark, scratch):
         F.count(F.lit(1)), F.count_if(F.col("rating").between(1, 10)), F.count_if(F.col("rating").isNull())
     )
     assert normalise(hourly.collect()) == normalise(want_hourly.collect())
+    # Hours written by the stream are final: each once, with its complete counts.
+    emitted = normalise(spark.read.parquet(root + "/h/hours").collect())
+    assert len({r[0] for r in emitted}) == len(emitted) > 0
+    assert set(emitted) <= set(normalise(want_hourly.collect()))
     assert normalise(dedup.collect()) == normalise(allr.distinct().collect())
     want_stats = allr.where("rating IS NOT NULL").groupBy(F.translate("isbn", '"', "").alias("isbn")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
