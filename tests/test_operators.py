@@ -94,7 +94,7 @@ def test_enrich_keeps_every_fact_and_totals(spark):
 
 
 def _replay(changes):
-    """Brute force: the contract's rule evaluated cell by cell in plain Python."""
+    """Brute force: the merge rule evaluated cell by cell in plain Python."""
     puts, dels, fdels = {}, {}, {}
     for rk, fam, q, seq, val, op in changes:
         if fam not in FAMILIES:
