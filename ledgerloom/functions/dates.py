@@ -25,7 +25,43 @@ def parse_compact_date(c) -> Column:
     return parse_date(c, "yyyyMMdd", COMPACT_DATE_TEXT)
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
+_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
+_MINUTE_MICROS = 60_000_000
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def ntz_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ wall-clock, whatever the session zone.
+
+    Built from the wall-clock fields (date, hour, minute, second), which do
+    not depend on the session time zone; casts and differences of TIMESTAMP_NTZ
+    can pass through it and shift by an hour across daylight-saving changes.
+    """
+    col = _col(c)
+    return (
+        F.unix_date(F.to_date(col)).cast("long") * _DAY_MICROS
+        + F.hour(col).cast("long") * _HOUR_MICROS
+        + F.minute(col).cast("long") * _MINUTE_MICROS
+        + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
+    )
+
+
+def ntz_from_micros(m) -> Column:
+    """TIMESTAMP_NTZ wall-clock for microseconds from 1970-01-01 00:00 (inverse of ``ntz_micros``)."""
+    micros = _col(m)
+    days = F.floor(micros / _DAY_MICROS)
+    day = F.date_from_unix_date(days.cast("int"))
+    rest = micros - days * _DAY_MICROS
+    seconds = (rest % _MINUTE_MICROS).cast("decimal(20,0)") / 1_000_000
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rest / _HOUR_MICROS).cast("int"), (F.floor(rest / _MINUTE_MICROS) % 60).cast("int"),
+        seconds.cast("decimal(16,6)"),
+    )
 
 
 def ntz_as_instant(c) -> Column:
@@ -34,12 +70,15 @@ def ntz_as_instant(c) -> Column:
     Event-time watermarks need TIMESTAMP; this conversion is exact and keeps
     hour boundaries where the wall-clock has them.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(ntz_micros(c))
 
 
 def instant_as_ntz(c) -> Column:
     """Inverse of ``ntz_as_instant``: the UTC wall-clock of an instant as TIMESTAMP_NTZ."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return ntz_from_micros(F.unix_micros(_col(c)))
+
+
+def ntz_hour_start(c) -> Column:
+    """The wall-clock hour a TIMESTAMP_NTZ falls in (minutes and seconds zeroed)."""
+    col = _col(c)
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))

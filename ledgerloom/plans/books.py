@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.dates import ntz_micros
 from ledgerloom.functions.text import strip_quotes
 from ledgerloom.operators.aggregates import average_histogram, histogram_quantile
 from ledgerloom.operators.quarantine import first_failure
@@ -308,7 +309,7 @@ ORDER BY n_ratings DESC, isbn ASC LIMIT 20
 def late_ratings_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per day of rating: rows, rows arriving over an hour late, and the largest lag in seconds."""
     r = _ratings(spark, input_dir)
-    lag = F.timestamp_diff("MICROSECOND", F.col("rated_at"), F.col("ingested_at"))
+    lag = ntz_micros("ingested_at") - ntz_micros("rated_at")
     per_day = r.groupBy(F.to_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_if(lag > 3_600_000_000).alias("n_late"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import instant_as_ntz, ntz_as_instant
+from ledgerloom.functions.dates import instant_as_ntz, ntz_as_instant, ntz_hour_start
 from ledgerloom.functions.text import strip_quotes
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import RATINGS
@@ -61,8 +61,7 @@ def hourly_counts(feed: DataFrame) -> DataFrame:
 
 
 def _batch_hourly(rows: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("rated_at")).cast("timestamp_ntz")
-    return rows.groupBy(hour.alias("window_start")).agg(
+    return rows.groupBy(ntz_hour_start("rated_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_if(F.col("rating").between(1, 10)).alias("n_explicit"),
         F.count_if(F.col("rating").isNull()).alias("n_null"),

@@ -106,3 +106,23 @@ def test_read_lenient_and_read_delimited(spark):
     ]
     strict = read_delimited(lines, ",", [("store_id", 1, "int"), ("txn_amt", 3, "double")], required=["store_id", "txn_amt"])
     assert [tuple(r)[2:] for r in strict.orderBy("line_no").collect()] == [(101, 36748.74), (102, -4.5)]
+
+
+def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
+    from ledgerloom.functions.dates import instant_as_ntz, ntz_as_instant, ntz_hour_start, ntz_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on a spring-forward day does not exist in that zone; as a wall-clock it is fine.
+        df = spark.sql("SELECT CAST('2006-04-02 02:30:00.123456' AS TIMESTAMP_NTZ) AS t")
+        row = df.select(
+            ntz_micros("t").alias("m"), ntz_hour_start("t").alias("h"),
+            instant_as_ntz(ntz_as_instant("t")).alias("back"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = dt.datetime(2006, 4, 2, 2, 30, 0, 123456)
+    assert row["m"] == int((want - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+    assert row["h"] == dt.datetime(2006, 4, 2, 2, 0)
+    assert row["back"] == want

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import input_dir, normalise
+from ledgerloom.functions.dates import ntz_hour_start
 from ledgerloom.operators.cells import CellState
 from ledgerloom.plans.books import rating_histogram
 from ledgerloom.streaming import cells as cell_stream
@@ -66,7 +67,7 @@ def test_rating_streams_survive_restart(spark, scratch):
     stats = rstream.book_stats_job(spark, feed, root + "/b", max_files_per_trigger=1, compact_every=1)
 
     allr = spark.read.parquet(os.path.join(input_dir(SMALL), "ratings.parquet"))
-    want_hourly = allr.groupBy(F.date_trunc("hour", "rated_at").cast("timestamp_ntz").alias("window_start")).agg(
+    want_hourly = allr.groupBy(ntz_hour_start("rated_at").alias("window_start")).agg(
         F.count(F.lit(1)), F.count_if(F.col("rating").between(1, 10)), F.count_if(F.col("rating").isNull())
     )
     assert normalise(hourly.collect()) == normalise(want_hourly.collect())
