@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -41,7 +42,8 @@ def publish_split(
     )
     staged.write.mode("errorifexists").partitionBy("_outcome").parquet(path)
     counts = dict(obs.get)
-    back = spark.read.schema(tagged.schema.add("_outcome", "string")).parquet(path)
+    schema = T.StructType(tagged.schema.fields + [T.StructField("_outcome", T.StringType())])
+    back = spark.read.schema(schema).parquet(path)
     accepted = back.where(F.col("_outcome") == "accepted").drop("_outcome", reason_col)
     rejected = back.where(F.col("_outcome") == "rejected").drop("_outcome")
     return accepted, rejected, counts

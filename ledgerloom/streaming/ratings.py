@@ -1,12 +1,12 @@
 """Structured Streaming jobs over the rating feed.
 
-The feed is a folder of Parquet files that grows as ratings arrive (rows are
-in arrival order).  Each job reads it with ``readStream``, keeps its progress
-in a checkpoint folder on shared storage, and writes through an exactly-once
-sink: the file sink's commit log, or ``foreachBatch`` writing a new version
-per batch id (a replayed batch rewrites the same version from the same input).
-Stopping a job at any point and starting it again with the same folders
-neither loses nor repeats a row.
+The feed is a folder of Parquet files that grows as ratings arrive.  Each job
+reads it with ``readStream``, keeps its progress in a checkpoint folder on
+shared storage, and writes through ``foreachBatch`` in a way that makes a
+replayed batch harmless: a new version folder per batch id, rewritten if the
+batch runs again, or an append of only the rows not yet written.  Stopping a
+job at any point and starting it again with the same folders neither loses nor
+repeats a row, and no job relies on the rows arriving in order.
 
 ``run_until_caught_up`` drives a job with ``Trigger.AvailableNow``: it processes
 everything present at start (in ``max_files_per_trigger`` slices when given)
@@ -15,20 +15,21 @@ and stops; scheduled runs of the same job continue where the last one ended.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerloom.functions.dates import instant_as_ntz, ntz_as_instant, ntz_hour_start
+from ledgerloom.functions.dates import ntz_hour_start
 from ledgerloom.functions.text import strip_quotes
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import RATINGS
-from ledgerloom.streaming.progress import base_and_deltas, mark_complete
+from ledgerloom.streaming.progress import base_and_deltas, mark_complete, path_exists, read_text, write_text
 
 RATING_COLUMNS = ["user_id", "isbn", "rating", "rated_at", "ingested_at"]
-# Ratings may arrive up to 30 days after they were given; one more day of margin.
-LATE_ARRIVAL_BOUND = "31 days"
-# Rows are stored in arrival order, so exact repeats arrive together.
-REPEAT_WINDOW = "1 day"
+# Ratings arrive at most this long after they were given.
+LATE_BOUND = dt.timedelta(days=31)
 
 
 def rating_feed(
@@ -49,49 +50,99 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 # --------------------------------------------------------------------------- hourly counts
 
 
-def hourly_counts(feed: DataFrame) -> DataFrame:
-    """Rows per tumbling hour of rating time, finalised once the late bound has passed."""
-    timed = feed.withColumn("_t", ntz_as_instant("rated_at")).withWatermark("_t", LATE_ARRIVAL_BOUND)
-    agg = timed.groupBy(F.window("_t", "1 hour").alias("w")).agg(
+def _batch_hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(ntz_hour_start("rated_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_if(F.col("rating").between(1, 10)).alias("n_explicit"),
         F.count_if(F.col("rating").isNull()).alias("n_null"),
     )
-    return agg.select(instant_as_ntz("w.start").alias("window_start"), "n_ratings", "n_explicit", "n_null")
 
 
-def _batch_hourly(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(ntz_hour_start("rated_at").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_if(F.col("rating").between(1, 10)).alias("n_explicit"),
-        F.count_if(F.col("rating").isNull()).alias("n_null"),
+def _summed_hours(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """Hourly totals: the latest base plus the deltas after it, summed per hour."""
+    base, deltas = base_and_deltas(spark, root, below)
+    versions = ([base] if base is not None else []) + deltas
+    if not versions:
+        return None
+    rows = spark.read.parquet(*[f"{root}/v={v}/counts" for v in versions])
+    return rows.groupBy("window_start").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n_ratings", "n_explicit", "n_null")]
     )
 
 
+def _arrival_clock(spark: SparkSession, root: str, below: int | None = None) -> dt.datetime | None:
+    """Latest arrival time seen by the committed versions below ``below``."""
+    base, deltas = base_and_deltas(spark, root, below)
+    versions = ([base] if base is not None else []) + deltas
+    if not versions:
+        return None
+    text = read_text(spark, f"{root}/v={versions[-1]}/clock")
+    return dt.datetime.fromisoformat(text) if text else None
+
+
 def ratings_hourly_job(
     spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, compact_every: int = 16,
 ) -> DataFrame:
-    """Run the hourly count stream into ``root/hours`` and return every hour seen.
-
-    Hours are appended to the output exactly once, when the watermark (latest
-    rating time less the late-arrival bound) has passed their end.  Hours still
-    open when the feed is exhausted are returned as well, counted from the
-    feed rows after the last finalised hour; they are not written, so a later
-    run still emits them once when they close.
+    """Count ratings per hour of rating time from the feed; return every hour seen.
+
+    Each micro-batch's hourly counts are committed as a delta (folded into a
+    base every ``compact_every`` batches) and added to the totals, so no row is
+    ever dropped, whatever order the rows arrive in.  The arrival clock is the
+    latest ``ingested_at`` seen; ratings arrive at most 31 days after they were
+    given, so an hour whose end lies more than 31 days before the clock can no
+    longer change: each batch appends the hours that became final with it to
+    ``root/hours`` (one folder per batch id, rewritten if the batch is replayed),
+    so every hour is emitted once.
     """
     feed = rating_feed(spark, folder, file_glob, max_files_per_trigger)
-    writer = hourly_counts(feed).writeStream.outputMode("append").format("parquet").option(
-        "path", f"{root}/hours"
-    )
+    state = f"{root}/state"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        base, deltas = base_and_deltas(spark, state, batch_id)
+        before = _arrival_clock(spark, state, batch_id)
+        latest = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
+        clock = max([c for c in (before, latest) if c is not None], default=None)
+        counts = _batch_hourly(batch)
+        fold = len(deltas) >= compact_every
+        if fold:
+            counts = _summed_hours(spark, state, batch_id).unionByName(counts).groupBy("window_start").agg(
+                *[F.sum(c).cast("long").alias(c) for c in ("n_ratings", "n_explicit", "n_null")]
+            )
+        path = f"{state}/v={batch_id}"
+        counts.write.mode("overwrite").parquet(f"{path}/counts")
+        if clock is not None:
+            write_text(spark, f"{path}/clock", clock.isoformat())
+        mark_complete(spark, path, base=fold)
+        if clock is None:
+            return
+        # Hours whose end is at least the late bound before the clock are final.
+        final_before = clock - LATE_BOUND - dt.timedelta(hours=1)
+        totals = _summed_hours(spark, state).where(
+            F.col("window_start") <= F.lit(final_before.isoformat(sep=" ")).cast("timestamp_ntz")
+        )
+        if before is not None:
+            done_before = before - LATE_BOUND - dt.timedelta(hours=1)
+            totals = totals.where(F.col("window_start") > F.lit(done_before.isoformat(sep=" ")).cast("timestamp_ntz"))
+        totals.write.mode("overwrite").parquet(f"{root}/hours/v={batch_id}")
+        mark_complete(spark, f"{root}/hours/v={batch_id}")
+
+    writer = feed.writeStream.foreachBatch(add)
     run_until_caught_up(writer, f"{root}/checkpoint")
-    final = spark.read.parquet(f"{root}/hours")
-    last = final.agg(F.max("window_start").alias("m")).first()["m"]
-    rows = spark.read.schema(RATINGS).option("pathGlobFilter", file_glob).parquet(folder)
-    if last is not None:
-        first_open = F.lit(str(last)).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
-        rows = rows.where(F.col("rated_at") >= first_open)
-    return final.unionByName(_batch_hourly(rows))
+    totals = _summed_hours(spark, state)
+    if totals is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, n_ratings long, n_explicit long, n_null long")
+    return totals
+
+
+def final_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hours the hourly job has emitted as final (committed batches only)."""
+    from ledgerloom.streaming.progress import list_complete_versions
+
+    versions = list_complete_versions(spark, f"{root}/hours")
+    if not versions:
+        return spark.createDataFrame([], "window_start timestamp_ntz, n_ratings long, n_explicit long, n_null long")
+    return spark.read.parquet(*[f"{root}/hours/v={v}" for v in versions])
 
 
 def ratings_stream_hourly_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,17 +168,32 @@ def ratings_dedup_job(
 ) -> DataFrame:
     """Append each distinct rating row once to ``root/rows``; return the table.
 
-    Repeats are recognised on all five columns.  The arrival time is one of
-    them, so the de-duplication state is bounded by a watermark on it: rows
-    arrive in order, and a repeat can only follow its original within the
-    repeat window.
+    Repeats are equal in all five columns (NULL equal to NULL).  Each batch is
+    de-duplicated and anti-joined with the rows already written, then appended;
+    the table is partitioned by arrival month, and the arrival month is a join key,
+    so the anti-join reads only the months present in the batch (dynamic
+    partition pruning).  No streaming state is kept and no row is dropped for
+    arriving out of order; a replayed batch finds its rows already written and
+    appends nothing.
     """
+    table = f"{root}/rows"
+    schema = T.StructType(RATINGS.fields + [T.StructField("ingest_month", T.DateType())])
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates().withColumn("ingest_month", F.trunc(F.to_date("ingested_at"), "month"))
+        if path_exists(spark, table):
+            old = spark.read.schema(schema).parquet(table)
+            same = [rows["ingest_month"] == old["ingest_month"]] + [
+                rows[c].eqNullSafe(old[c]) for c in RATING_COLUMNS
+            ]
+            rows = rows.join(old, same, "left_anti")
+        rows.sortWithinPartitions("ingest_month").write.mode("append").partitionBy("ingest_month").parquet(table)
+
     feed = rating_feed(spark, folder, file_glob, max_files_per_trigger)
-    timed = feed.withColumn("_arrival", ntz_as_instant("ingested_at")).withWatermark("_arrival", REPEAT_WINDOW)
-    distinct = timed.dropDuplicates([*RATING_COLUMNS, "_arrival"]).select(*RATING_COLUMNS)
-    writer = distinct.writeStream.outputMode("append").format("parquet").option("path", f"{root}/rows")
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/rows")
+    run_until_caught_up(feed.writeStream.foreachBatch(append_new), f"{root}/checkpoint")
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], RATINGS)
+    return spark.read.schema(schema).parquet(table).select(*RATING_COLUMNS)
 
 
 def ratings_stream_dedup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_rating_streams_survive_restart(spark, scratch):
     )
     assert normalise(hourly.collect()) == normalise(want_hourly.collect())
     # Hours written by the stream are final: each once, with its complete counts.
-    emitted = normalise(spark.read.parquet(root + "/h/hours").collect())
+    emitted = normalise(rstream.final_hours(spark, root + "/h").collect())
     assert len({r[0] for r in emitted}) == len(emitted) > 0
     assert set(emitted) <= set(normalise(want_hourly.collect()))
     assert normalise(dedup.collect()) == normalise(allr.distinct().collect())
@@ -121,3 +121,19 @@ def test_histogram_resumes_day_by_day(spark, scratch):
     final = update_histogram(spark, books, ratings, root, published, days_per_commit=500)
     assert last_processed_day(spark, root) > first_stop
     assert normalise(final.collect()) == normalise(rating_histogram(books, ratings).collect())
+
+
+def test_rating_streams_take_rows_in_any_order(spark, scratch):
+    # The odd copy keeps repeats and is not stored in arrival order.
+    src = os.path.join(input_dir("odd"), "ratings.parquet")
+    feed = _local(scratch) + "/feed"
+    _split_feed(src, feed, 3)
+    root = scratch + "/jobs"
+    hourly = rstream.ratings_hourly_job(spark, feed, root + "/h", max_files_per_trigger=1, compact_every=1)
+    dedup = rstream.ratings_dedup_job(spark, feed, root + "/d", max_files_per_trigger=1)
+    allr = spark.read.parquet(src)
+    want_hourly = allr.groupBy(ntz_hour_start("rated_at").alias("window_start")).agg(
+        F.count(F.lit(1)), F.count_if(F.col("rating").between(1, 10)), F.count_if(F.col("rating").isNull())
+    )
+    assert normalise(hourly.collect()) == normalise(want_hourly.collect())
+    assert normalise(dedup.collect()) == normalise(allr.distinct().collect())
