@@ -14,7 +14,7 @@ is combined on the mappers.  Filters on raw columns (``year_text = '2002'``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -384,11 +384,11 @@ def ratings_clean_load(
     out = fresh_dir(spark, "ratings_clean_load")
     tagged = tag_ratings(_ratings(spark, input_dir), _books(spark, input_dir))
     valid, rejected, counts = publish_split(spark, tagged, "reason", f"{out}/staged")
-    distinct = valid.dropDuplicates()
-    load_table(distinct, table, mode="overwrite")
+    written = Observation("ratings_written")
+    load_table(valid.dropDuplicates().observe(written, F.count(F.lit(1)).alias("n")), table, mode="overwrite")
     load_table(rejected, quarantine_table, mode="overwrite")
     published = spark.table(table)
-    n_valid = published.count()
+    n_valid = written.get["n"]
     report = spark.createDataFrame(
         [(counts["read"], n_valid, counts["accepted"] - n_valid, counts["rejected"])],
         "n_read long, n_valid long, n_repeated long, n_rejected long",

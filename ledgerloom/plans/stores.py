@@ -15,7 +15,7 @@ sort-merges and the hot store's partition is split by the skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,13 +144,14 @@ def store_txns_strict_load(
         F.col("raw_store_id").alias("store_id"), "txn_date", "amount",
         F.col("raw_type_code").alias("type_code"), F.col("raw_ref_id").alias("ref_id"),
     ).dropDuplicates()
-    load_table(clean, table, mode="overwrite")
+    written = Observation("txns_written")
+    load_table(clean.observe(written, F.count(F.lit(1)).alias("n")), table, mode="overwrite")
     load_table(
         rejected.select(*[F.col(f"raw_{c}").alias(c) for c in TXN_COLUMNS], "reason"),
         quarantine_table, mode="overwrite",
     )
     published = spark.table(table)
-    n_kept = published.count()
+    n_kept = written.get["n"]
     report = spark.createDataFrame(
         [(counts["read"], n_kept, counts["accepted"] - n_kept, counts["rejected"])],
         "n_read long, n_kept long, n_repeated long, n_rejected long",
