@@ -10,6 +10,7 @@ batches are done, so a restart neither loses nor repeats a change.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.cells import CellState, undeclared_changes
@@ -90,7 +91,12 @@ def cells_stream_job(
     state_root = f"{root}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, state_root, batch_id, table, rejects_table, compact_every)
+        # The batch feeds both the state and the rejects: read it once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_batch(spark, batch, state_root, batch_id, table, rejects_table, compact_every)
+        finally:
+            batch.unpersist()
 
     writer = change_feed(spark, folder, file_glob, max_files_per_trigger).writeStream.foreachBatch(apply)
     run_until_caught_up(writer, f"{root}/checkpoint")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +100,14 @@ def ratings_hourly_job(
     state = f"{root}/state"
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (arrival clock, hourly counts): keep it for both.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _commit_hours(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _commit_hours(batch: DataFrame, batch_id: int) -> None:
         base, deltas = base_and_deltas(spark, state, batch_id)
         before = _arrival_clock(spark, state, batch_id)
         latest = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
