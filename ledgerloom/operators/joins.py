@@ -16,16 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of data.
 
-    The size check is a count of the (usually small, already reduced) side, run
-    at most ``max_rows + 1`` rows deep.
+    The check is one aggregation over at most ``max_rows + 1`` rows of the
+    (usually small, already reduced) side: its row count and the size of its
+    rows written as JSON, an upper estimate of what each executor would hold.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("b"),
+    ).first()
+    return F.broadcast(df) if probe["n"] <= max_rows and probe["b"] <= max_bytes else df
 
 
 def enrich(

@@ -108,3 +108,16 @@ def test_word_count_and_file_order(spark):
                                   "file_name string, line_no long, value string")
     assert {r["word"]: r["n"] for r in word_count(lines).collect()} == {"end.": 1, "End": 1, "end": 1, "the": 2}
     assert [(r["file_name"], r["line_no"]) for r in in_input_order(lines).collect()] == [("a", 9), ("a", 10), ("b", 2)]
+
+
+def test_broadcast_only_within_bounds(spark):
+    from ledgerloom.operators.joins import broadcast_if_small
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(50)], "k int, v string")
+
+    def plan(df):
+        return df._jdf.queryExecution().logical().toString()
+
+    assert "broadcast" in plan(broadcast_if_small(small, 100)).lower()
+    assert "broadcast" not in plan(broadcast_if_small(small, 10)).lower()
+    assert "broadcast" not in plan(broadcast_if_small(small, 100, max_bytes=100)).lower()
