@@ -142,3 +142,15 @@ def test_command_line_runs_a_job(spark, scratch):
     assert main(["line_count", input_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).first()["n_lines"] == spark.read.parquet(
         input_dir("sf0.001") + "/text_lines.parquet").count()
+
+
+def test_clusters_are_a_k_means_fixed_point(spark):
+    path = input_dir("sf0.01")
+    feats = ["displacement", "weight", "horsepower", "mpg"]
+    rows = cars.car_clusters(spark, path).select(*feats, "cluster").collect()
+    X = np.array([[r[f] for f in feats] for r in rows], dtype=float)
+    labels = np.array([r["cluster"] for r in rows])
+    Z = (X - X.mean(axis=0)) / X.std(axis=0, ddof=1)
+    centres = np.array([Z[labels == c].mean(axis=0) for c in range(4)])
+    nearest = np.argmin(((Z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == labels).mean() >= 0.98
