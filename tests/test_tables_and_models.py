@@ -154,3 +154,10 @@ def test_clusters_are_a_k_means_fixed_point(spark):
     centres = np.array([Z[labels == c].mean(axis=0) for c in range(4)])
     nearest = np.argmin(((Z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (nearest == labels).mean() >= 0.98
+
+
+def test_classifier_accuracy_matches_its_confusion_counts(spark):
+    rows = cars.car_origin_classifier(spark, input_dir("sf0.01")).collect()
+    total = sum(r["n_cars"] for r in rows)
+    right = sum(r["n_cars"] for r in rows if r["actual"] == r["predicted"])
+    assert total > 0 and abs(rows[0]["accuracy"] - right / total) < 1e-12
