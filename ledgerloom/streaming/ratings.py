@@ -81,6 +81,44 @@ def _arrival_clock(spark: SparkSession, root: str, below: int | None = None) ->
     return dt.datetime.fromisoformat(text) if text else None
 
 
+def commit_hour_counts(
+    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, compact_every: int = 16
+) -> None:
+    """Commit one micro-batch of the hourly job (see ``ratings_hourly_job``).
+
+    Reads only versions older than ``batch_id`` and rewrites version
+    ``batch_id``, so running it again for the same batch changes nothing.
+    """
+    state = f"{root}/state"
+    _, deltas = base_and_deltas(spark, state, batch_id)
+    before = _arrival_clock(spark, state, batch_id)
+    latest = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
+    clock = max([c for c in (before, latest) if c is not None], default=None)
+    counts = _batch_hourly(batch)
+    fold = len(deltas) >= compact_every
+    if fold:
+        counts = _summed_hours(spark, state, batch_id).unionByName(counts).groupBy("window_start").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("n_ratings", "n_explicit", "n_null")]
+        )
+    path = f"{state}/v={batch_id}"
+    counts.write.mode("overwrite").parquet(f"{path}/counts")
+    if clock is not None:
+        write_text(spark, f"{path}/clock", clock.isoformat())
+    mark_complete(spark, path, base=fold)
+    if clock is None:
+        return
+    # Hours whose end is at least the late bound before the clock are final.
+    final_before = clock - LATE_BOUND - dt.timedelta(hours=1)
+    totals = _summed_hours(spark, state).where(
+        F.col("window_start") <= F.lit(final_before.isoformat(sep=" ")).cast("timestamp_ntz")
+    )
+    if before is not None:
+        done_before = before - LATE_BOUND - dt.timedelta(hours=1)
+        totals = totals.where(F.col("window_start") > F.lit(done_before.isoformat(sep=" ")).cast("timestamp_ntz"))
+    totals.write.mode("overwrite").parquet(f"{root}/hours/v={batch_id}")
+    mark_complete(spark, f"{root}/hours/v={batch_id}")
+
+
 def ratings_hourly_job(
     spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None, compact_every: int = 16,
@@ -103,39 +141,10 @@ def ratings_hourly_job(
         # The batch is read twice (arrival clock, hourly counts): keep it for both.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _commit_hours(batch, batch_id)
+            commit_hour_counts(spark, batch, batch_id, root, compact_every)
         finally:
             batch.unpersist()
 
-    def _commit_hours(batch: DataFrame, batch_id: int) -> None:
-        base, deltas = base_and_deltas(spark, state, batch_id)
-        before = _arrival_clock(spark, state, batch_id)
-        latest = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
-        clock = max([c for c in (before, latest) if c is not None], default=None)
-        counts = _batch_hourly(batch)
-        fold = len(deltas) >= compact_every
-        if fold:
-            counts = _summed_hours(spark, state, batch_id).unionByName(counts).groupBy("window_start").agg(
-                *[F.sum(c).cast("long").alias(c) for c in ("n_ratings", "n_explicit", "n_null")]
-            )
-        path = f"{state}/v={batch_id}"
-        counts.write.mode("overwrite").parquet(f"{path}/counts")
-        if clock is not None:
-            write_text(spark, f"{path}/clock", clock.isoformat())
-        mark_complete(spark, path, base=fold)
-        if clock is None:
-            return
-        # Hours whose end is at least the late bound before the clock are final.
-        final_before = clock - LATE_BOUND - dt.timedelta(hours=1)
-        totals = _summed_hours(spark, state).where(
-            F.col("window_start") <= F.lit(final_before.isoformat(sep=" ")).cast("timestamp_ntz")
-        )
-        if before is not None:
-            done_before = before - LATE_BOUND - dt.timedelta(hours=1)
-            totals = totals.where(F.col("window_start") > F.lit(done_before.isoformat(sep=" ")).cast("timestamp_ntz"))
-        totals.write.mode("overwrite").parquet(f"{root}/hours/v={batch_id}")
-        mark_complete(spark, f"{root}/hours/v={batch_id}")
-
     writer = feed.writeStream.foreachBatch(add)
     run_until_caught_up(writer, f"{root}/checkpoint")
     totals = _summed_hours(spark, state)
@@ -171,6 +180,31 @@ FROM ratings GROUP BY 1
 # --------------------------------------------------------------------------- dedup
 
 
+_ROWS_SCHEMA = T.StructType(RATINGS.fields + [T.StructField("ingest_month", T.DateType())])
+
+
+def append_distinct_rows(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Append the rows of ``batch`` that ``table`` does not hold yet, each once.
+
+    Rows are compared on all five columns, NULL equal to NULL; the table is
+    partitioned by arrival month and the month is a join key, so only the
+    months present in the batch are read.  Appending the same batch again adds
+    nothing.
+    """
+    rows = batch.dropDuplicates().withColumn("ingest_month", F.trunc(F.to_date("ingested_at"), "month"))
+    if path_exists(spark, table):
+        old = spark.read.schema(_ROWS_SCHEMA).parquet(table)
+        same = [rows["ingest_month"] == old["ingest_month"]] + [rows[c].eqNullSafe(old[c]) for c in RATING_COLUMNS]
+        rows = rows.join(old, same, "left_anti")
+    rows.sortWithinPartitions("ingest_month").write.mode("append").partitionBy("ingest_month").parquet(table)
+
+
+def read_distinct_rows(spark: SparkSession, table: str) -> DataFrame:
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], RATINGS)
+    return spark.read.schema(_ROWS_SCHEMA).parquet(table).select(*RATING_COLUMNS)
+
+
 def ratings_dedup_job(
     spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
@@ -186,23 +220,13 @@ def ratings_dedup_job(
     appends nothing.
     """
     table = f"{root}/rows"
-    schema = T.StructType(RATINGS.fields + [T.StructField("ingest_month", T.DateType())])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates().withColumn("ingest_month", F.trunc(F.to_date("ingested_at"), "month"))
-        if path_exists(spark, table):
-            old = spark.read.schema(schema).parquet(table)
-            same = [rows["ingest_month"] == old["ingest_month"]] + [
-                rows[c].eqNullSafe(old[c]) for c in RATING_COLUMNS
-            ]
-            rows = rows.join(old, same, "left_anti")
-        rows.sortWithinPartitions("ingest_month").write.mode("append").partitionBy("ingest_month").parquet(table)
+        append_distinct_rows(spark, batch, table)
 
     feed = rating_feed(spark, folder, file_glob, max_files_per_trigger)
     run_until_caught_up(feed.writeStream.foreachBatch(append_new), f"{root}/checkpoint")
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], RATINGS)
-    return spark.read.schema(schema).parquet(table).select(*RATING_COLUMNS)
+    return read_distinct_rows(spark, table)
 
 
 def ratings_stream_dedup(spark: SparkSession, input_dir: str) -> DataFrame:

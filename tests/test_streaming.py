@@ -137,3 +137,23 @@ def test_rating_streams_take_rows_in_any_order(spark, scratch):
     )
     assert normalise(hourly.collect()) == normalise(want_hourly.collect())
     assert normalise(dedup.collect()) == normalise(allr.distinct().collect())
+
+
+def test_replayed_rating_batches_change_nothing(spark, scratch):
+    # A batch that runs again after a stop (same batch id, same rows) must not count twice.
+    src = os.path.join(input_dir("odd"), "ratings.parquet")
+    parts = _split_feed(src, _local(scratch) + "/parts", 2)
+    batches = [spark.read.parquet(p) for p in parts]
+    root, table = scratch + "/h", scratch + "/rows"
+    for i, b in enumerate(batches):
+        rstream.commit_hour_counts(spark, b, i, root, compact_every=1)
+        rstream.append_distinct_rows(spark, b, table)
+    rstream.commit_hour_counts(spark, batches[1], 1, root, compact_every=1)
+    rstream.append_distinct_rows(spark, batches[1], table)
+    allr = spark.read.parquet(src)
+    totals = rstream._summed_hours(spark, root + "/state")
+    assert totals.agg(F.sum("n_ratings")).first()[0] == allr.count()
+    final = normalise(rstream.final_hours(spark, root).collect())
+    assert len({r[0] for r in final}) == len(final)
+    rows = rstream.read_distinct_rows(spark, table)
+    assert normalise(rows.collect()) == normalise(allr.distinct().collect())
