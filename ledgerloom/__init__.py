@@ -16,6 +16,8 @@ Layout:
                    and is called as ``job(spark, input_dir)``.
 * ``streaming``  - Structured Streaming and incremental jobs with restartable
                    progress.
+
+``python -m ledgerloom JOB INPUT_DIR`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
