@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE_BYTES = 1024
@@ -161,13 +161,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_documents: int = 3000, max_byt
     return fit(rows["content"].to_pylist(), truth)
 
 
-def score(docs: DataFrame, model: AttentionModel | None, id_col: str = "doc_id", text_col: str = "text",
-          keep: list[str] | None = None) -> DataFrame:
-    """``id_col`` (or the columns ``keep``) and ``quality_score``, 0 to 1, for every row.
-
-    Scores depend on the text alone.  Null texts count as empty; an empty text is one empty
-    passage.  Without a model every score is 0.5.
-    """
+def quality_of(text_col: str, model: AttentionModel | None) -> Column:
+    """The score of each text, 0 to 1, as a column.  Null texts count as empty."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -189,5 +184,18 @@ def score(docs: DataFrame, model: AttentionModel | None, id_col: str = "doc_id",
             h, attention, owner = map(np.concatenate, zip(*parts)) if parts else (np.zeros((0, 1)),) * 3
             yield pa.array(model.score(h, attention, owner, len(texts)).astype(np.float64) if parts else [], pa.float64())
 
-    scorer = F.arrow_udf(run, "double")
-    return docs.select(*(keep or [id_col]), scorer(F.col(text_col).cast("binary")).alias("quality_score"))
+    return F.arrow_udf(run, "double")(F.col(text_col).cast("binary"))
+
+
+def score(docs: DataFrame, model: AttentionModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``quality_score``, 0 to 1, for every row.
+
+    Scores depend on the text alone.  An empty text is one empty passage.  Without a model
+    every score is 0.5.
+    """
+    return docs.select(F.col(id_col), quality_of(text_col, model).alias("quality_score"))
+
+
+def keep_good(docs: DataFrame, model: AttentionModel | None, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that score below ``least``."""
+    return docs.filter(quality_of(text_col, model) >= least)

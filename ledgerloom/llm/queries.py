@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, licences, quality, sharding, token_counts, vector_search
+from ledgerloom.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    licences,
+    line_dedup,
+    passage_dedup,
+    quality,
+    sharding,
+    token_counts,
+    vector_search,
+)
 from ledgerloom.session import fresh_dir
 
 CONTEXT_TOKENS = 512
@@ -72,3 +83,26 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that state a licence, with the licences and the sentences that state them."""
     return licences.scan(table(spark, folder, "documents"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in benchmark passages, and in which items'."""
+    found = decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier line, give or take two edits."""
+    return line_dedup.repeated_lines(table(spark, folder, "documents"))
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles and the class of similar documents it is in."""
+    return jaccard_join.link_documents(table(spark, folder, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that another document has too."""
+    return passage_dedup.repeated_passages(table(spark, folder, "documents"))

@@ -51,6 +51,7 @@ def test_nothing_to_learn(spark):
     assert quality.learn(docs, labels) is None
     assert [r["quality_score"] for r in quality.score(docs, None).collect()] == [0.5, 0.5]
     assert quality.score(docs.limit(0), None).count() == 0
+    assert quality.keep_good(docs, None).count() == 2 and quality.keep_good(docs, None, 0.6).count() == 0
 
 
 def test_features_do_not_depend_on_chunks():
