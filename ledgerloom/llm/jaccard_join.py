@@ -28,8 +28,11 @@ from ledgerloom.session import fresh_dir, stage
 SHINGLE = 5
 COUNTERS = 1 << 16
 FILTER_BITS = 1 << 24
-MOST_MATCHES = 4
-VERIFY_COST = 8
+MOST_MATCHES = 32
+# Estimated documents that share a shingle which isn't known to be frequent, and the cost of
+# verifying a candidate, per shingle of its set, against that of one shingle in a prefix.
+BACKGROUND = 0.1
+VERIFY_COST = 0.05
 REMEMBERED = 200_000
 # Similar: intersection / union >= 3 / 4, so intersection >= 3 / 7 of both sizes together,
 # >= 3 / 4 of the larger size, and >= 6 / 7 of the smaller one.
@@ -46,116 +49,132 @@ def _key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
+def _content(text: bytes | None) -> int:
+    return xxhash.xxh3_64_intdigest(text or b"") - 2**63
+
+
 def _sizes_and_counts(docs: DataFrame) -> DataFrame:
-    """A row (``id``, ``key``, ``n``) for each document; rows with ``counter`` sum up shingles."""
+    """A row (``id``, ``key``, ``content``, ``n``) for each document; rows with ``counter`` sum up shingles.
+
+    ``key`` stands for the set of shingles and ``content`` for the text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
         for batch in slices(batches, 8 << 20):
-            keys, sizes = [], []
-            for shingles in shingle_sets(batch.column(1).to_pylist(), hashes):
+            keys, sizes, texts = [], [], batch.column(1).to_pylist()
+            for shingles in shingle_sets(texts, hashes):
                 counts += np.bincount(shingles & np.uint64(COUNTERS - 1), minlength=COUNTERS)
                 keys.append(_key(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.nulls(len(keys), pa.int32())], names=names)
+                [batch.column(0), pa.array(keys, pa.int64()), pa.array(map(_content, texts), pa.int64()),
+                 pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names=names)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), id_type), pa.nulls(len(used), pa.int64()), pa.array(counts[used]),
+            [pa.nulls(len(used), id_type), *[pa.nulls(len(used), pa.int64())] * 2, pa.array(counts[used]),
              pa.array(used, pa.int32())], names=names)
 
-    names = ["id", "key", "n", "counter"]
+    names = ["id", "key", "content", "n", "counter"]
     id_type = docs.limit(0).select("id").toArrow().schema.field("id").type
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, n long, counter int")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, content long, n long, counter int")
 
 
 def choose_matches(frequency: np.ndarray, first: int) -> int:
     """How many shared shingles to ask for, given estimated frequencies in prefix order.
 
-    ``first`` is the length of the prefix for one match.  Longer prefixes cost their own
-    matches; at most (all matches) / L documents can share L shingles and need verifying.
+    ``first`` is the length of the prefix for one match.  A longer prefix costs its own
+    entries and their matches; at most (all matches) / L documents can share L shingles, and
+    each of those costs a comparison of whole sets.
     """
-    most = min(MOST_MATCHES, len(frequency) - first + 1)
-    total = np.cumsum(frequency[: first + most - 1])[first - 1 :]
-    return int(np.argmin(total * (1 + VERIFY_COST / np.arange(1, most + 1)))) + 1
+    size = len(frequency)
+    matches = np.arange(1, min(MOST_MATCHES, size - first + 1) + 1)
+    shared = np.cumsum(frequency[: first + len(matches) - 1] + BACKGROUND)[first - 1 :]
+    return int(matches[np.argmin(matches + shared * (1 + VERIFY_COST * size / matches))])
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Prefix shingles of every distinct set: ``shingle``, ``key``, ``n``, ``at``, ``matches``, ``short``.
+    """Prefix shingles of every distinct set: ``shingle``, ``key`` and ``place``.
 
-    ``at`` is the shingle's place in the document's order.  ``short`` marks the shingles that
-    suffice when the other document is at least as large.
+    ``place`` holds the shingle's place in the document's order, the size of the set and the
+    number of matches to ask for (see ``_PLACE``); it sorts by the first of them.
     """
-    frequency = np.maximum(counts - np.median(counts), 0).astype(np.float64)
+    frequency = np.maximum(counts - np.median(counts), 0).astype(np.float32)
+    rank = np.empty(COUNTERS, np.uint16)
+    rank[np.argsort(counts, kind="stable")] = np.arange(COUNTERS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in slices(batches, 4 << 20):
-            parts = []
+            parts, keys, sizes = [], [], []
+            places = []
             for shingles in shingle_sets(batch.column(1).to_pylist(), hashes):
                 n = len(shingles)
                 if not n or (key := _key(shingles)) in seen:
                     continue
                 seen.add(key)
                 counter = shingles & np.uint64(COUNTERS - 1)
-                order = np.lexsort((shingles, counts[counter]))
+                order = np.argsort(rank[counter], kind="stable")
                 first = n - -(-3 * n // 4) + 1
-                matches = choose_matches(frequency[counter[order]], first)
-                at = np.arange(first + matches - 1)
-                size = len(at)
-                parts.append((shingles[order[:size]], np.full(size, key), np.full(size, n), at,
-                              np.full(size, matches), at < n - -(-6 * n // 7) + matches))
+                matches = choose_matches(frequency[counter[order[: first + MOST_MATCHES]]], first) if n > 7 else 1
+                size = first + matches - 1
+                parts.append(shingles[order[:size]])
+                places.append((np.arange(size) << 36) + (n << 6) + matches)
+                keys.append(key)
+                sizes.append(size)
             if len(seen) > REMEMBERED:
                 seen.clear()
             if parts:
-                shingle, key, n, at, matches, short = map(np.concatenate, zip(*parts))
                 yield pa.RecordBatch.from_arrays(
-                    [signed(shingle), pa.array(key), pa.array(n, pa.int32()), pa.array(at, pa.int32()),
-                     pa.array(matches, pa.int8()), pa.array(short)],
-                    names=["shingle", "key", "n", "at", "matches", "short"])
+                    [signed(np.concatenate(parts)), pa.array(np.repeat(np.array(keys, np.int64), sizes)),
+                     pa.array(np.concatenate(places))], names=["shingle", "key", "place"])
+
+    return docs.mapInArrow(run, "shingle long, key long, place long")
 
-    return docs.mapInArrow(run, "shingle long, key long, n int, at int, matches byte, short boolean")
 
+# Place in the order (27 bits), size of the set (30 bits), matches to ask for (6 bits).
+_PLACE = {"at": "shiftright({0}, 36)", "n": "shiftright({0}, 6) & 1073741823L", "matches": "{0} & 63L"}
 
-def _verified(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+
+def _verified(pairs: DataFrame, docs: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
     """The pairs ``a``, ``b`` of set keys whose sets are similar, written to ``folder``.
 
-    Sets are computed again for the documents of candidate pairs only; a bitmap of fixed
-    size keeps most others from leaving their tasks.
+    Sets are computed again for one text of each set in a candidate pair; a bitmap of fixed
+    size keeps most other texts from being split at all.
     """
-    bit = F.pmod(F.col("key"), F.lit(FILTER_BITS)) + 1
+    bit = F.pmod(F.col("content"), F.lit(FILTER_BITS)) + 1
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(contents, "key")
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for block, bits in (pairs.select(F.explode(F.array("a", "b")).alias("key"))
-                        .groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    for block, bits in (wanted.groupBy(F.bitmap_bucket_number(bit).alias("block"))
+                        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
                         .collect()):  # 512 blocks of 4 KB at most
         bitmap[(block - 1) * 4096 : block * 4096] = np.frombuffer(bits, np.uint8)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in slices(batches, 4 << 20):
-            keys, found = [], []
-            for shingles in shingle_sets(batch.column(1).to_pylist(), hashes):
-                key = _key(shingles)
-                bit = key % FILTER_BITS
-                if bitmap[bit >> 3] >> (bit & 7) & 1 and key not in seen:
-                    seen.add(key)
-                    keys.append(key)
-                    found.append(shingles.tobytes())
+            texts = []
+            for text in batch.column(1).to_pylist():
+                content = _content(text)
+                bit = content % FILTER_BITS
+                if bitmap[bit >> 3] >> (bit & 7) & 1 and content not in seen:
+                    seen.add(content)
+                    texts.append(text)
             if len(seen) > REMEMBERED:
                 seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())],
-                                             names=["key", "shingles"])
+            found = list(shingle_sets(texts, hashes))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(_key, found), pa.int64()), pa.array((f.tobytes() for f in found), pa.binary())],
+                names=["key", "shingles"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(iter([whole]), 16 << 20):
-                keep = []
-                for x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * both >= 75 * (len(x) + len(y) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for batch in slices(batches, 16 << 20):
+            keep = []
+            for x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * both >= 75 * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     members = stage(docs.mapInArrow(sets, "key long, shingles binary"), f"{folder}/sets")
     members = members.groupBy("key").agg(F.max("shingles").alias("shingles"))
@@ -164,11 +183,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _hub_pairs(shared: DataFrame) -> DataFrame:
-    """For each document the purest document of its shingles' groups that shares most of them."""
+    """For each document the purest document of its shingles' groups that shares most of them.
+
+    Documents that share few are left to the exact step.
+    """
     enough = 7 * F.least(F.col("n") - F.col("at"), F.col("hub.n") - F.col("hub.at")) >= 3 * (F.col("n") + F.col("hub.n"))
     votes = (shared.filter((F.col("hub.key") != F.col("key")) & enough)
-             .groupBy("key", F.col("hub.key").alias("hub")).agg(F.count(F.lit(1)).alias("n")))
-    return (votes.groupBy("key").agg(F.max(F.struct("n", "hub")).alias("best"))
+             .groupBy("key", F.col("hub.key").alias("hub"))
+             .agg(F.count(F.lit(1)).alias("votes"), F.first("n").alias("n")).filter("16 * votes >= n"))
+    return (votes.groupBy("key").agg(F.max(F.struct("votes", "hub")).alias("best"))
             .select(F.col("key").alias("a"), F.col("best.hub").alias("b")))
 
 
@@ -180,7 +203,9 @@ def _open_pairs(shared: DataFrame, classes: DataFrame, folder: str) -> DataFrame
                   .filter("low < high").select("shingle"), f"{folder}/mixed")
     rows = stage(marked.join(mixed, "shingle"), f"{folder}/open")
     large = rows.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "n", "at", "matches", "root")))
-    small = rows.filter("short").select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "at", "matches", "root")))
+    # The prefix that a document needs when the other is at least as large.
+    short = rows.filter("at < n - (6 * n + 6) div 7 + matches")
+    small = short.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "at", "matches", "root")))
     # The first L shared shingles of a similar pair leave enough shingles after them.
     possible = F.expr("""
         root_a != root_b AND (n_b < n_a OR n_b = n_a AND key_b < key_a) AND 4L * n_b >= 3L * n_a
@@ -208,16 +233,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for counter, n in scanned.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("n")).collect():
         counts[counter] = n  # a fixed number of counters
     documents = scanned.filter("counter IS NULL").select("id", "key", "n")
+    contents = scanned.filter("key IS NOT NULL").groupBy("key").agg(F.min("content").alias("content"))
 
-    group = Window.partitionBy("shingle").orderBy("at", "key")
+    group = Window.partitionBy("shingle").orderBy("place", "key")
+    first = F.first(F.struct("key", "place")).over(group)
     shared = stage(
-        _prefixes(texts, counts)
-        .withColumn("hub", F.first(F.struct("key", "n", "at")).over(group))
-        .withColumn("next", F.lead("key").over(group))
-        .filter((F.col("hub.key") != F.col("key")) | F.col("next").isNotNull()).drop("next"), f"{folder}/shared")
-    links = _verified(stage(_hub_pairs(shared), f"{folder}/hub-pairs"), texts, f"{folder}/hubs")
+        _prefixes(texts, counts).withColumn("first", first).withColumn("next", F.lead("key").over(group))
+        .filter((F.col("first.key") != F.col("key")) | F.col("next").isNotNull())
+        .select("shingle", "key", *(F.expr(e.format("place")).alias(c) for c, e in _PLACE.items()),
+                F.struct("first.key", *(F.expr(e.format("first.place")).alias(c) for c, e in _PLACE.items())).alias("hub")),
+        f"{folder}/shared")
+    links = _verified(stage(_hub_pairs(shared), f"{folder}/hub-pairs"), texts, contents, f"{folder}/hubs")
     classes = components(links, f"{folder}/hub-classes")
-    more = _verified(stage(_open_pairs(shared, classes, folder), f"{folder}/open-pairs"), texts, f"{folder}/rest")
+    more = _verified(stage(_open_pairs(shared, classes, folder), f"{folder}/open-pairs"), texts, contents, f"{folder}/rest")
     classes = components(classes.union(more), f"{folder}/classes")
 
     # Smallest id of each set, then of each class; both reach the documents through plain joins.
