@@ -187,10 +187,9 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
 
     Documents that share few are left to the exact step.
     """
-    enough = 7 * F.least(F.col("n") - F.col("at"), F.col("hub.n") - F.col("hub.at")) >= 3 * (F.col("n") + F.col("hub.n"))
-    votes = (shared.filter((F.col("hub.key") != F.col("key")) & enough)
+    votes = (shared.filter((F.col("hub.key") != F.col("key")) & (4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")))
              .groupBy("key", F.col("hub.key").alias("hub"))
-             .agg(F.count(F.lit(1)).alias("votes"), F.first("n").alias("n")).filter("16 * votes >= n"))
+             .agg(F.count(F.lit(1)).alias("votes"), F.first("n").alias("n")).filter("32 * votes >= n"))
     return (votes.groupBy("key").agg(F.max(F.struct("votes", "hub")).alias("best"))
             .select(F.col("key").alias("a"), F.col("best.hub").alias("b")))
 

@@ -3,7 +3,8 @@
 Segment-partition edit join: a line is cut into one segment more than the number of edits
 allowed, so a line within that distance holds one segment unchanged, at nearly the same
 place.  Segments are joined with the substrings that longer lines have at the places where
-the segment can be; banded bit-parallel edit distance verifies each pair.
+the segment can be.  Pairs whose counts of characters differ too much are out; banded
+bit-parallel edit distance verifies the others.
 
 Equal lines are one entry throughout, so a line found in a third of all documents is
 joined once.  Line texts are fetched only for candidate pairs.
@@ -12,11 +13,12 @@ joined once.  Line texts are fetched only for candidate pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import slices
@@ -106,6 +108,19 @@ def edit_distance(a: str, b: str, limit: int) -> int:
     return min(distance, limit + 1)
 
 
+def character_counts(line: str) -> int:
+    """How many characters of each of 8 kinds a line has, modulo 256, packed into 64 bits."""
+    kinds = np.frombuffer(line.encode("utf-32-le"), np.uint32) & 7
+    return int(np.bincount(kinds, minlength=8).astype(np.uint8).view(np.int64)[0])
+
+
+def _count_difference(a: str, b: str) -> Column:
+    """At most this many counts differ by one; an edit changes two of them at most."""
+    apart = [F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)))
+             for i in range(8)]
+    return reduce(lambda x, y: x + y, [F.least(d, 256 - d) for d in apart])
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
@@ -135,7 +150,7 @@ def _signatures(docs: DataFrame, edits: int, min_characters: int) -> DataFrame:
         seen: set[int] = set()
         plans: dict[int, tuple] = {}
         for batch in slices(batches, 2 << 20):
-            keys, lines, kinds = [], [], []
+            keys, lines, kinds, counts = [], [], [], []
             for text in batch.column(1).to_pylist():
                 for line in (text or "").split("\n"):
                     if len(line) < min_characters or (own := _hash(line)) in seen:
@@ -151,11 +166,12 @@ def _signatures(docs: DataFrame, edits: int, min_characters: int) -> DataFrame:
                     keys += [_hash(f"{shorter} {i} {line[a : a + n]}") for shorter, i, a, n in look]
                     kinds += [True] * len(cut) + [False] * len(look)
                     lines += [own] * (len(cut) + len(look))
+                    counts += [character_counts(line)] * (len(cut) + len(look))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(lines, pa.int64()), pa.array(kinds, pa.bool_())],
-                names=["segment", "line", "indexed"])
+                [pa.array(keys, pa.int64()), pa.array(lines, pa.int64()), pa.array(kinds, pa.bool_()),
+                 pa.array(counts, pa.int64())], names=["segment", "line", "indexed", "counts"])
 
-    return docs.mapInArrow(run, "segment long, line long, indexed boolean")
+    return docs.mapInArrow(run, "segment long, line long, indexed boolean, counts long")
 
 
 def _texts(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -183,9 +199,10 @@ def _texts(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
 def similar_lines(docs: DataFrame, folder: str, edits: int, min_characters: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines (as hashes) at most ``edits`` apart."""
     signatures = stage(_signatures(docs, edits, min_characters), f"{folder}/signatures")
-    index = signatures.filter("indexed").select("segment", F.col("line").alias("a"))
-    probe = signatures.filter("not indexed").select("segment", F.col("line").alias("b"))
-    pairs = stage(index.join(probe, "segment").filter("a != b").select(
+    index = signatures.filter("indexed").select("segment", F.col("line").alias("a"), F.col("counts").alias("counts_a"))
+    probe = signatures.filter("not indexed").select("segment", F.col("line").alias("b"), F.col("counts").alias("counts_b"))
+    possible = (F.col("a") != F.col("b")) & (_count_difference("counts_a", "counts_b") <= 2 * edits)
+    pairs = stage(index.join(probe, "segment").filter(possible).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs")
     bit = F.pmod(F.col("line"), F.lit(FILTER_BITS)) + 1
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
