@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def written(ranks: dict[bytes, int]) -> dict[bytes, str]:
+    """Each token as the characters that stand for its bytes."""
+    character = {byte: c for c, byte in byte_characters().items()}
+    return {token: "".join(character[b] for b in token) for token in ranks}
+
+
 @functools.lru_cache(maxsize=2)
 def load_encoder(path: str) -> Tokenizer:
     """The library's tokenizer for pieces that are split already."""
     ranks = read_ranks(path)
-    character = {byte: c for c, byte in byte_characters().items()}
-    name = {token: "".join(character[b] for b in token) for token in ranks}
+    name = written(ranks)
     merges = [
         (name[token[:i]], name[token[i:]])
         for token in sorted(ranks, key=ranks.get)
@@ -50,11 +56,10 @@ def load_encoder(path: str) -> Tokenizer:
 @functools.lru_cache(maxsize=2)
 def load_decoder(path: str) -> list[bytes]:
     """The bytes of each token id, by way of the vocabulary's characters."""
-    back = byte_characters()
-    vocabulary = load_encoder(path).get_vocab()
-    table = [b""] * (max(vocabulary.values()) + 1)
-    for name, token in vocabulary.items():
-        table[token] = bytes(back[c] for c in name)
+    back, ranks = byte_characters(), read_ranks(path)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, name in written(ranks).items():
+        table[ranks[token]] = bytes(back[c] for c in name)
     return table
 
 
@@ -76,25 +81,28 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_encoder(ranks_file)
-        known: dict[str, tuple] = {}
+        known: dict[str, list[int]] = {}
+        known_spans: dict[str, list[tuple[int, int]]] = {}
         for batch in slices(batches, 4 << 20):
             split = [split_pieces(t or "") for t in batch.column(1).to_pylist()]
             if len(known) > REMEMBERED:
                 known.clear()
+                known_spans.clear()
             new = list({p for pieces in split for p in pieces}.difference(known))
             for at in range(0, len(new), 10_000):
                 part = new[at : at + 10_000]
-                known.update((p, (e.ids, e.offsets if offsets else None))
-                             for p, e in zip(part, tokenizer.encode_batch(part)))
+                encoded = tokenizer.encode_batch(part) if offsets else tokenizer.encode_batch_fast(part)
+                known.update((p, e.ids) for p, e in zip(part, encoded))
+                if offsets:
+                    known_spans.update((p, e.offsets) for p, e in zip(part, encoded))
             columns = [batch.column(0), _list_array(
-                [np.fromiter((i for p in pieces for i in known[p][0]), np.int32)
-                 for pieces in split])]
+                [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in split])]
             if offsets:
                 spans = []
                 for pieces in split:
                     at, rows = 0, []
                     for p in pieces:
-                        rows += [(at + a, at + b) for a, b in known[p][1]]
+                        rows += [(at + a, at + b) for a, b in known_spans[p]]
                         at += len(p)
                     spans.append(np.array(rows, np.int32).reshape(-1, 2))
                 columns += [_list_array([s[:, k] for s in spans]) for k in (0, 1)]

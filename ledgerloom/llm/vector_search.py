@@ -72,6 +72,8 @@ class BitSlicedIndex:
 
     def __init__(self, matrix: np.ndarray):
         self.matrix, self.rows = matrix, len(matrix)
+        self.largest = float(np.abs(matrix).max(initial=0))
+        self.floats = matrix.astype(np.float64)
         self.low = matrix.min(axis=0) // ROW_STEP if matrix.size else np.zeros(matrix.shape[1], np.int64)
         steps = matrix // ROW_STEP - self.low
         self.digits = int(steps.max(initial=0)).bit_length()
@@ -154,7 +156,11 @@ class BitSlicedIndex:
         """(score, id) of the k best rows other than ``own``, ties to the smaller id."""
         rows = self.boundary(query, k + int((ids == own).sum()))
         rows = rows[ids[rows] != own]
-        exact = self.matrix[rows] @ query
+        # Sums below 2 ** 53 are exact in floating point, which is much faster.
+        if self.largest * float(np.abs(query).sum()) < 2**53:
+            exact = (self.floats[rows] @ query.astype(np.float64)).astype(np.int64)
+        else:
+            exact = self.matrix[rows] @ query
         best = np.lexsort((ids[rows], -exact))[:k]
         return list(zip(exact[best].tolist(), ids[rows][best].tolist()))
 
