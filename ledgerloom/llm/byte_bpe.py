@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from ledgerloom.llm.text import slices, split_pieces
 from ledgerloom.llm.token_counts import byte_characters
 
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -80,6 +81,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         tokenizer = load_encoder(ranks_file)
         known: dict[str, list[int]] = {}
         known_spans: dict[str, list[tuple[int, int]]] = {}
