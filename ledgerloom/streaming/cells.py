@@ -17,7 +17,7 @@ from ledgerloom.operators.cells import CellState, undeclared_changes
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import CELL_CHANGES
 from ledgerloom.sources.tables import load_table
-from ledgerloom.streaming.progress import base_and_deltas, mark_complete
+from ledgerloom.streaming.progress import base_and_deltas, mark_complete, table_feed
 from ledgerloom.streaming.ratings import run_until_caught_up
 
 DECLARED_FAMILIES = ("personal", "official")
@@ -106,10 +106,11 @@ def cells_stream_job(
     return state.live()
 
 
-def cells_stream_apply(spark: SparkSession, input_dir: str) -> DataFrame:
+def cells_stream_apply(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Apply the change log as a stream and return the resulting live cells."""
-    root = fresh_dir(spark, "cells_stream_apply")
-    return cells_stream_job(spark, input_dir, root, file_glob="cell_changes.parquet")
+    root = root or fresh_dir(spark, "cells_stream_apply")  # a folder of an earlier run continues it
+    folder, files = table_feed(spark, input_dir, "cell_changes")
+    return cells_stream_job(spark, folder, root, file_glob=files)
 
 
 def _stream_sql() -> str:

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from ledgerloom.session import input_path
+
 MARKER = "_COMMITTED"
 BASE = "_BASE"
 
@@ -92,3 +94,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)
+
+
+def table_feed(spark: SparkSession, input_dir: str, table: str) -> tuple[str, str]:
+    """The folder to watch for a table's files, and which files in it belong to the table.
+
+    A table can be one Parquet file or a folder of part files; a stream reads folders only.
+    """
+    path = input_path(input_dir, table)
+    fs, p, _ = _fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(p).isDirectory() else (input_dir, f"{table}.parquet")

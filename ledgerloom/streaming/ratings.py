@@ -26,7 +26,7 @@ from ledgerloom.functions.dates import ntz_hour_start
 from ledgerloom.functions.text import strip_quotes
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import RATINGS
-from ledgerloom.streaming.progress import base_and_deltas, mark_complete, path_exists, read_text, write_text
+from ledgerloom.streaming.progress import base_and_deltas, mark_complete, path_exists, read_text, table_feed, write_text
 
 RATING_COLUMNS = ["user_id", "isbn", "rating", "rated_at", "ingested_at"]
 # Ratings arrive at most this long after they were given.
@@ -163,10 +163,11 @@ def final_hours(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*[f"{root}/hours/v={v}" for v in versions])
 
 
-def ratings_stream_hourly_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def ratings_stream_hourly_counts(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Ratings per hour of rating time from the rating feed, late arrivals included."""
-    root = fresh_dir(spark, "ratings_stream_hourly_counts")
-    return ratings_hourly_job(spark, input_dir, root, file_glob="ratings.parquet")
+    root = root or fresh_dir(spark, "ratings_stream_hourly_counts")  # a folder of an earlier run continues it
+    folder, files = table_feed(spark, input_dir, "ratings")
+    return ratings_hourly_job(spark, folder, root, file_glob=files)
 
 
 RATINGS_STREAM_HOURLY_COUNTS_SQL = """
@@ -229,10 +230,11 @@ def ratings_dedup_job(
     return read_distinct_rows(spark, table)
 
 
-def ratings_stream_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+def ratings_stream_dedup(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct rating row of the feed exactly once."""
-    root = fresh_dir(spark, "ratings_stream_dedup")
-    return ratings_dedup_job(spark, input_dir, root, file_glob="ratings.parquet")
+    root = root or fresh_dir(spark, "ratings_stream_dedup")  # a folder of an earlier run continues it
+    folder, files = table_feed(spark, input_dir, "ratings")
+    return ratings_dedup_job(spark, folder, root, file_glob=files)
 
 
 RATINGS_STREAM_DEDUP_SQL = "SELECT DISTINCT user_id, isbn, rating, rated_at, ingested_at FROM ratings"
@@ -294,10 +296,11 @@ def book_stats_job(
     )
 
 
-def ratings_stream_book_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def ratings_stream_book_stats(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Running rating count, sum and mean per book from the rating feed."""
-    root = fresh_dir(spark, "ratings_stream_book_stats")
-    return book_stats_job(spark, input_dir, root, file_glob="ratings.parquet")
+    root = root or fresh_dir(spark, "ratings_stream_book_stats")  # a folder of an earlier run continues it
+    folder, files = table_feed(spark, input_dir, "ratings")
+    return book_stats_job(spark, folder, root, file_glob=files)
 
 
 RATINGS_STREAM_BOOK_STATS_SQL = """

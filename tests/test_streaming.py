@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import input_dir, normalise
@@ -157,3 +158,15 @@ def test_replayed_rating_batches_change_nothing(spark, scratch):
     assert len({r[0] for r in final}) == len(final)
     rows = rstream.read_distinct_rows(spark, table)
     assert normalise(rows.collect()) == normalise(allr.distinct().collect())
+
+
+@pytest.mark.parametrize("job,table", [
+    (rstream.ratings_stream_hourly_counts, "ratings"), (rstream.ratings_stream_book_stats, "ratings"),
+    (rstream.ratings_stream_dedup, "ratings"), (cell_stream.cells_stream_apply, "cell_changes")])
+def test_tables_stored_as_folders(spark, scratch, job, table):
+    source = input_dir("sf0.001")
+    for name in {table, "books"}:
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    from_folder = job(spark, scratch, f"{scratch}/run")
+    assert normalise(from_folder.collect()) == normalise(job(spark, source).collect()) != []
+    assert normalise(job(spark, scratch, f"{scratch}/run").collect()) == normalise(from_folder.collect())
