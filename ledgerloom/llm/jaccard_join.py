@@ -80,17 +80,17 @@ def _sizes_and_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, content long, n long, counter int")
 
 
-def choose_matches(frequency: np.ndarray, first: int) -> int:
+def choose_matches(frequency: np.ndarray, first: int, n: int) -> int:
     """How many shared shingles to ask for, given estimated frequencies in prefix order.
 
-    ``first`` is the length of the prefix for one match.  A longer prefix costs its own
+    ``first`` is the length of the prefix of a set of ``n`` for one match.  A longer prefix costs its own
     entries and their matches; at most (all matches) / L documents can share L shingles, and
-    each of those costs a comparison of whole sets.
+    each of those costs a comparison of whole sets.  Every match asked for also loosens the
+    bound on places by one shingle, so small sets ask for few.
     """
-    size = len(frequency)
-    matches = np.arange(1, min(MOST_MATCHES, size - first + 1) + 1)
+    matches = np.arange(1, min(MOST_MATCHES, 1 + n // 128) + 1)
     shared = np.cumsum(frequency[: first + len(matches) - 1] + BACKGROUND)[first - 1 :]
-    return int(matches[np.argmin(matches + shared * (1 + VERIFY_COST * size / matches))])
+    return int(matches[np.argmin(matches + shared * (1 + VERIFY_COST * n / matches))])
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -116,7 +116,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 counter = shingles & np.uint64(COUNTERS - 1)
                 order = np.argsort(rank[counter], kind="stable")
                 first = n - -(-3 * n // 4) + 1
-                matches = choose_matches(frequency[counter[order[: first + MOST_MATCHES]]], first) if n > 7 else 1
+                matches = choose_matches(frequency[counter[order[: first + MOST_MATCHES]]], first, n)
                 size = first + matches - 1
                 parts.append(shingles[order[:size]])
                 places.append((np.arange(size) << 36) + (n << 6) + matches)
