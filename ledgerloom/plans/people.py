@@ -46,6 +46,11 @@ WINNER_SCHEMA = T.StructType([
     T.StructField("age", T.StringType()),
     T.StructField("band", T.StringType()),
 ])
+ROUTED_SCHEMA = T.StructType([
+    T.StructField("person_id", T.LongType()),
+    T.StructField("score", T.StringType()),
+    T.StructField("route", T.StringType()),
+])
 
 
 def _people(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,9 +120,15 @@ WHERE regexp_full_match(trim(age, ' '), '-?[0-9]+(\.[0-9]+)?')
 
 
 def score_parity_split(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Route every person to 'even', 'odd' or 'other' by score."""
-    people = _people(spark, input_dir)
-    return people.select("person_id", "score", parity_route("score").alias("route"))
+    """Route every person to 'even', 'odd' or 'other' by score.
+
+    One partitioned write fills a folder for each route (``route=even|odd|other``);
+    the rows are read back from these folders.
+    """
+    routed = _people(spark, input_dir).select("person_id", "score", parity_route("score").alias("route"))
+    out = fresh_dir(spark, "score_parity_split")
+    write_partitioned(routed, out, ["route"])
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out)
 
 
 SCORE_PARITY_SPLIT_SQL = """
@@ -226,25 +237,9 @@ def people_per_city_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
 PEOPLE_PER_CITY_SORTED_SQL = "SELECT city, count(*) AS n_people FROM people GROUP BY city ORDER BY city"
 
 
-ROUTE_COUNTS_SCHEMA = T.StructType([
-    T.StructField("person_id", T.LongType()),
-    T.StructField("score", T.StringType()),
-    T.StructField("route", T.StringType()),
-])
-
-
 def people_parity_sets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Write the even, odd and other score sets as three folders in one pass; count each.
-
-    One partitioned write (``route=even|odd|other``) fills all three sets; the
-    counts are read back from the written folders, so they describe what was
-    published.
-    """
-    routed = score_parity_split(spark, input_dir)
-    out = fresh_dir(spark, "people_parity_sets")
-    write_partitioned(routed, out, ["route"])
-    back = spark.read.schema(ROUTE_COUNTS_SCHEMA).parquet(out)
-    return back.groupBy("route").agg(F.count(F.lit(1)).alias("n_people"))
+    """Write the even, odd and other score sets as three folders in one pass; count what each holds."""
+    return score_parity_split(spark, input_dir).groupBy("route").agg(F.count(F.lit(1)).alias("n_people"))
 
 
 PEOPLE_PARITY_SETS_SQL = """

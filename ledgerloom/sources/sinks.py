@@ -2,15 +2,18 @@
 
 Spark's CSV writer trims leading and trailing white space by default; that is
 switched off here.  NULL is written as ``\\N`` (the usual marker of delimited
-warehouse tables) and the empty string as ``""``, so a folder read back with
-``read_delimited_folder`` gives the same rows, spaces included.
+warehouse tables) and the empty string as ``""``.  Inside text a backslash is
+written as ``\\\\``, a line feed as ``\\n`` and a carriage return as ``\\r``:
+every record stays on one line, so large files can still be split, and the text
+``\\N`` differs from NULL.  ``read_delimited_folder`` gives back the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -30,16 +33,34 @@ def text_options(sep: str) -> dict:
     return {**_TEXT_OPTIONS, "sep": sep}
 
 
+def _escaped(text: Column) -> Column:
+    for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    # Between escaped backslashes, a backslash can only start a line feed or a carriage return.
+    parts = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.select([change(df[f.name]).alias(f.name) if isinstance(f.dataType, T.StringType) else df[f.name]
+                      for f in df.schema.fields])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
     """Write headerless delimited part files (one per task; never forced to one)."""
-    df.write.mode(mode).options(**text_options(sep)).csv(path)
+    _each_text(df, _escaped).write.mode(mode).options(**text_options(sep)).csv(path)
 
 
 def read_delimited_folder(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t"
 ) -> DataFrame:
     """Read a folder written by ``write_delimited`` with its declared schema."""
-    return spark.read.schema(schema).options(**text_options(sep)).csv(path)
+    return _each_text(spark.read.schema(schema).options(**text_options(sep)).csv(path), _unescaped)
 
 
 def write_partitioned(

@@ -18,12 +18,9 @@ from ledgerloom.sources.sinks import read_delimited_folder, write_delimited
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 keys = st.sampled_from(["1", "2", "3", "07", "x", None])
-# Made-up text values: any printable text except line breaks (one record per line).
-texts = st.one_of(st.none(), st.text(
-    alphabet=st.characters(blacklist_categories=("Cs",),
-                           blacklist_characters="\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029"),
-    max_size=12,
-))
+# Made-up text values: any text, and many with the characters that delimited files treat specially.
+texts = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12),
+                  st.text(alphabet="\\\n\r\t\"nrN ", max_size=8))
 
 
 @SETTINGS
@@ -65,7 +62,6 @@ def test_histogram_sums_to_items(spark, stats, unrated):
 @given(values=st.lists(texts, min_size=1, max_size=15))
 def test_text_folder_round_trip(spark, scratch, values):
     schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("v", T.StringType())])
-    values = [v for v in values if v != "\\N"]
     df = spark.createDataFrame(list(enumerate(values)), schema)
     path = f"{scratch}/rt-{abs(hash(tuple(values)))}"
     write_delimited(df, path, sep="\t", mode="overwrite")

@@ -18,12 +18,12 @@ SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.S
 
 def test_delimited_round_trip_keeps_values(spark, scratch):
     # Made-up values: padding, quotes, separators, empty, NULL, accents and a marker look-alike.
-    values = [" lead", "trail ", "  both  ", 'quo"te', "tab\there", "semi;colon", "", None, "ß é ø", "\\N"]
+    values = [" lead", "trail ", "  both  ", 'quo"te', "tab\there", "semi;colon", "", None, "ß é ø", "\\N", "two\nlines", "cr\r\n", "\\n", "\\\n\\"]
     df = spark.createDataFrame(list(enumerate(values)), SCHEMA)
     write_delimited(df, scratch + "/tsv", sep="\t")
     back = read_delimited_folder(spark, scratch + "/tsv", SCHEMA, sep="\t")
     got = dict((r["id"], r["v"]) for r in back.collect())
-    assert [got[i] for i in range(len(values) - 1)] == values[:-1]
+    assert [got[i] for i in range(len(values))] == values
 
 
 def test_partitioned_write_one_folder_per_value(spark, scratch):
