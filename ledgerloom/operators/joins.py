@@ -3,7 +3,9 @@
 Strategy is left to Catalyst with adaptive execution on: a side whose shuffle
 output is measured under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is
 broadcast at run time, anything larger stays a sort-merge join, and adaptive
-skew handling splits a hot key's partition.  ``strategy='broadcast'`` forces a
+skew handling splits a hot key's partition.  It can do that only if both sides
+are plain tables: write a side made by a grouping first
+(``ledgerloom.session.stage``).  ``strategy='broadcast'`` forces a
 broadcast only after counting the side against ``max_broadcast_rows``; past the
 bound the join falls back to the shuffle plan.
 """

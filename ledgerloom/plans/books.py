@@ -24,7 +24,7 @@ from ledgerloom.operators.aggregates import average_histogram, histogram_quantil
 from ledgerloom.operators.quarantine import first_failure
 from ledgerloom.operators.ranking import best_per_group, top_n
 from ledgerloom.operators.sketches import approx_distinct_per_key, heavy_hitters
-from ledgerloom.session import fresh_dir, read_input
+from ledgerloom.session import fresh_dir, read_input, stage
 from ledgerloom.sources.sinks import read_delimited_folder, write_delimited
 from ledgerloom.sources.tables import load_table
 
@@ -354,10 +354,14 @@ FROM books
 """
 
 
-def tag_ratings(ratings: DataFrame, books: DataFrame) -> DataFrame:
-    """Ratings with quote-free ISBN and ``reason`` (NULL when the row is valid)."""
-    keys = books.select(F.col("isbn").alias("_known")).distinct()
-    cleaned = ratings.withColumn("isbn", strip_quotes("isbn"))
+def tag_ratings(ratings: DataFrame, known: DataFrame) -> DataFrame:
+    """Ratings with quote-free ISBN, ``raw_isbn`` as delivered, and ``reason`` (NULL when the row is valid).
+
+    ``known`` holds every catalogue ISBN once.  It should be a written table, not an
+    aggregate: only then are the ratings of a popular book split over several tasks.
+    """
+    keys = known.select(F.col("isbn").alias("_known"))
+    cleaned = ratings.withColumn("raw_isbn", F.col("isbn")).withColumn("isbn", strip_quotes("isbn"))
     joined = cleaned.join(keys, cleaned["isbn"] == keys["_known"], "left")
     reason = first_failure([
         ("null_rating", F.col("rating").isNotNull()),
@@ -382,10 +386,11 @@ def ratings_clean_load(
     from ledgerloom.operators.quarantine import publish_split
 
     out = fresh_dir(spark, "ratings_clean_load")
-    tagged = tag_ratings(_ratings(spark, input_dir), _books(spark, input_dir))
+    known = stage(_books(spark, input_dir).select("isbn").distinct(), f"{out}/known")
+    tagged = tag_ratings(_ratings(spark, input_dir), known)
     valid, rejected, counts = publish_split(spark, tagged, "reason", f"{out}/staged")
     written = Observation("ratings_written")
-    load_table(valid.dropDuplicates().observe(written, F.count(F.lit(1)).alias("n")), table, mode="overwrite")
+    load_table(valid.drop("raw_isbn").dropDuplicates().observe(written, F.count(F.lit(1)).alias("n")), table, mode="overwrite")
     load_table(rejected, quarantine_table, mode="overwrite")
     published = spark.table(table)
     n_valid = written.get["n"]

@@ -26,7 +26,7 @@ from ledgerloom.operators.rows import filter_threshold
 from ledgerloom.operators.quarantine import first_failure, publish_split
 from ledgerloom.operators.ranking import best_per_group
 from ledgerloom.operators.sketches import approx_distinct_per_key
-from ledgerloom.session import fresh_dir, read_input
+from ledgerloom.session import fresh_dir, read_input, stage
 from ledgerloom.sources.schemas import STORE_TXNS
 from ledgerloom.sources.tables import (
     create_external_table,
@@ -170,8 +170,13 @@ WHERE regexp_full_match(store_id, '[0-9]+') AND txn_date IS NOT NULL AND amount
 
 
 def store_txns_with_store(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every transaction once, with its store's name and type (NULL when unknown)."""
-    stores = reduced_stores(_stores(spark, input_dir)).select("store_id", "store_name", "store_type")
+    """Every transaction once, with its store's name and type (NULL when unknown).
+
+    The reduced stores are written first: joined to a plain table, a store that
+    holds many of the transactions is split over several tasks.
+    """
+    stores = stage(reduced_stores(_stores(spark, input_dir)).select("store_id", "store_name", "store_type"),
+                   fresh_dir(spark, "store_txns_with_store"))
     return enrich(_txns(spark, input_dir), stores, "store_id").select(*TXN_COLUMNS, "store_name", "store_type")
 
 
@@ -226,7 +231,8 @@ def store_sales_report(
         f"CREATE TABLE IF NOT EXISTS {quote_name(report_table)} (store_id STRING, store_name STRING, "
         "store_type STRING, txn_date DATE, amount DECIMAL(18,2)) USING parquet"
     )
-    stores = reduced_stores(spark.table(stores_table)).select("store_id", "store_name", "store_type")
+    stores = stage(reduced_stores(spark.table(stores_table)).select("store_id", "store_name", "store_type"),
+                   f"{out}/reduced_stores")
     typed = typed_txns(spark.table(txns_table))
     report = inner_join(typed, stores, "store_id", ["store_id", "store_name", "store_type", "txn_date", "amount"])
     report.write.insertInto(report_table, overwrite=True)
