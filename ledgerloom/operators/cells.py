@@ -51,24 +51,22 @@ def latest_puts(changes: DataFrame, families: Sequence[str]) -> DataFrame:
     return agg.select(*CELL_KEY, F.col("_p.value").alias("value"), F.col("_p.seq").alias("seq"))
 
 
-def delete_marks(changes: DataFrame, op: str, key: Sequence[str]) -> DataFrame:
-    """Largest delete ``seq`` per key for one kind of delete."""
-    return changes.where(F.col("op") == op).groupBy(*key).agg(F.max("seq").alias("del_seq"))
+def delete_cells(marks: DataFrame) -> DataFrame:
+    """Latest puts less those named by a cell delete with ``seq`` at least the put's.
 
-
-def _without(cells: DataFrame, marks: DataFrame, key: Sequence[str]) -> DataFrame:
-    joined = cells.join(marks, list(key), "left")
-    return joined.where(F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq"))).select(*CELL_COLUMNS)
-
-
-def delete_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
-    """Drop cells named by a cell delete with ``seq`` at least the cell's."""
-    return _without(cells, delete_marks(changes, "delete_cell", CELL_KEY), CELL_KEY)
+    ``marks`` has the columns of ``CellState.marks``, so one aggregation of the
+    change log serves puts and deletes.
+    """
+    kept = F.col("cell_del").isNull() | (F.col("put.seq") > F.col("cell_del"))
+    return marks.where(F.col("put").isNotNull() & kept).select(
+        *CELL_KEY, F.col("put.value").alias("value"), F.col("put.seq").alias("seq"))
 
 
-def delete_families(cells: DataFrame, changes: DataFrame) -> DataFrame:
+def delete_families(cells: DataFrame, marks: DataFrame) -> DataFrame:
     """Drop a row's cells of a family named by a family delete with ``seq`` at least the cell's."""
-    return _without(cells, delete_marks(changes, "delete_family", FAMILY_KEY), FAMILY_KEY)
+    deletes = marks.where(F.col("fam_del").isNotNull()).groupBy(*FAMILY_KEY).agg(F.max("fam_del").alias("del_seq"))
+    return (cells.join(deletes, FAMILY_KEY, "left")
+            .where(F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq"))).select(*CELL_COLUMNS))
 
 
 def undeclared_changes(changes: DataFrame, families: Sequence[str]) -> DataFrame:
@@ -113,15 +111,11 @@ class CellState:
         return CellState.combine([self, other])
 
     def live(self) -> DataFrame:
-        """The live cells: latest puts not covered by a newer-or-equal delete."""
-        m = self.marks
-        puts = m.where(
-            F.col("put").isNotNull() & (F.col("cell_del").isNull() | (F.col("put.seq") > F.col("cell_del")))
-        ).select(*CELL_KEY, F.col("put.value").alias("value"), F.col("put.seq").alias("seq"))
-        families = m.where(F.col("fam_del").isNotNull()).groupBy(*FAMILY_KEY).agg(
-            F.max("fam_del").alias("del_seq")
-        )
-        return _without(puts, families, FAMILY_KEY)
+        """The live cells: latest puts not covered by a newer-or-equal delete.
+
+        Reads the marks twice; write a state made from a long change log first.
+        """
+        return delete_families(delete_cells(self.marks), self.marks)
 
     def write(self, path: str) -> None:
         self.marks.write.mode("overwrite").parquet(f"{path}/marks")

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import fresh_dir, stage
+
 
 def approx_distinct_per_key(
     df: DataFrame, keys: Sequence[str], value: str, out: str, count_col: str, lg_k: int = 12
@@ -55,9 +57,9 @@ def group_quantiles(
 def heavy_hitters(df: DataFrame, key: str, fraction: float, out: str) -> DataFrame:
     """Keys holding more than ``fraction`` of all rows, with their counts.
 
-    The frequency table is built with map-side combining; the total comes from
-    a one-row aggregate of that table (a single number on the driver).
+    The frequency table is built once, with map-side combining, and written; the
+    total (a single number on the driver) and the answer are both read from it.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    counts = stage(df.groupBy(key).agg(F.count(F.lit(1)).alias(out)), fresh_dir(df.sparkSession, "heavy_hitters"))
     total = counts.agg(F.sum(out).alias("n")).first()["n"] or 0
     return counts.where(F.col(out) > F.lit(fraction) * F.lit(total))

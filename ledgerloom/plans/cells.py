@@ -18,7 +18,6 @@ from ledgerloom.operators.cells import (
     CellState,
     cells_to_rows as pivot_cells,
     delete_cells,
-    delete_families,
     latest_puts,
     lookup_rows,
     rows_to_cells,
@@ -55,8 +54,10 @@ def _changes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def live_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Live cells after applying the whole change log to an empty table."""
-    return CellState.from_changes(_changes(spark, input_dir), DECLARED_FAMILIES).live()
+    """Live cells after applying the whole change log, read once, to an empty table."""
+    marks = fresh_dir(spark, "cell_marks")
+    CellState.from_changes(_changes(spark, input_dir), DECLARED_FAMILIES).write(marks)
+    return CellState.read(spark, marks).live()
 
 
 def apply_change_batch(
@@ -119,8 +120,7 @@ CELLS_UPSERT_SQL = _PUTS_SQL + "\nSELECT row_key, family, qualifier, value, seq
 
 def cells_delete(spark: SparkSession, input_dir: str) -> DataFrame:
     """Upserted cells less those named by a cell delete at or after their version."""
-    changes = _changes(spark, input_dir)
-    return delete_cells(latest_puts(changes, DECLARED_FAMILIES), changes)
+    return delete_cells(CellState.from_changes(_changes(spark, input_dir), DECLARED_FAMILIES).marks)
 
 
 CELLS_DELETE_SQL = _PUTS_SQL + "\nSELECT row_key, family, qualifier, value, seq FROM after_cell"
@@ -128,8 +128,7 @@ CELLS_DELETE_SQL = _PUTS_SQL + "\nSELECT row_key, family, qualifier, value, seq
 
 def cells_delete_family(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cells after cell deletes, less those removed by family deletes (the live table)."""
-    changes = _changes(spark, input_dir)
-    return delete_families(delete_cells(latest_puts(changes, DECLARED_FAMILIES), changes), changes)
+    return live_table(spark, input_dir)
 
 
 CELLS_DELETE_FAMILY_SQL = CELLS_APPLY_CHANGES_SQL
