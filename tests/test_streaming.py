@@ -19,8 +19,10 @@ from ledgerloom.functions.dates import ntz_hour_start
 from ledgerloom.operators.cells import CellState
 from ledgerloom.plans.books import rating_histogram
 from ledgerloom.streaming import cells as cell_stream
+from ledgerloom.streaming import histogram
 from ledgerloom.streaming import ratings as rstream
 from ledgerloom.streaming.histogram import last_processed_day, update_histogram
+from ledgerloom.streaming.progress import write_text
 
 SMALL = "sf0.001"
 
@@ -112,16 +114,38 @@ def test_histogram_resumes_day_by_day(spark, scratch):
     ratings = spark.read.parquet(f"{path}/ratings.parquet")
     root, published = scratch + "/state", scratch + "/published"
     for _ in range(2):
-        update_histogram(spark, books, ratings, root, published, days_per_commit=1, max_commits=2)
+        got = update_histogram(spark, books, ratings, root, published, max_days=2)
         day = last_processed_day(spark, root)
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         upto = ratings.where(F.col("ingested_at") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
         want = rating_histogram(books, upto)
-        assert normalise(spark.read.parquet(published).collect()) == normalise(want.collect())
-    first_stop = last_processed_day(spark, root)
-    final = update_histogram(spark, books, ratings, root, published, days_per_commit=500)
-    assert last_processed_day(spark, root) > first_stop
-    assert normalise(final.collect()) == normalise(rating_histogram(books, ratings).collect())
+        assert normalise(got.collect()) == normalise(want.collect()) != []
+    half = F.lit("2003-01-01").cast("timestamp_ntz")
+    for feed in (ratings.where(F.col("ingested_at") < half), ratings):
+        final = update_histogram(spark, books, feed, root, published)
+        assert normalise(final.collect()) == normalise(rating_histogram(books, feed).collect())
+    # A stop between processing and publishing leaves an old histogram; the next run repairs it.
+    write_text(spark, f"{published}/histogram.tsv", "0\t1\n")
+    repaired = update_histogram(spark, books, ratings, root, published)
+    assert normalise(repaired.collect()) == normalise(rating_histogram(books, ratings).collect())
+
+
+def test_every_day_of_the_histogram(spark, scratch, monkeypatch):
+    # Made-up ratings: a mean that rises and falls, a NULL rating, a book of another year.
+    books = spark.createDataFrame([("a", "2002"), ("b", "2002"), ("c", "1999")], "isbn string, year_text string")
+    ratings = spark.sql("""SELECT isbn, rating, CAST(at AS timestamp_ntz) AS ingested_at FROM VALUES
+        ('a', 8, '2004-01-01 10:00:00'), ('"a"', 3, '2004-01-02 00:00:00'), ('b', NULL, '2004-01-04 09:00:00'),
+        ('c', 9, '2004-01-04 10:00:00'), ('a', 10, '2004-01-05 23:59:59'), ('b', 7, '2004-01-05 01:00:00')
+        AS t(isbn, rating, at)""")
+    texts = []
+
+    def record(session, path, text):
+        texts.append(text)
+        write_text(session, path, text)
+
+    monkeypatch.setattr(histogram, "write_text", record)
+    update_histogram(spark, books, ratings, f"{scratch}/state", f"{scratch}/published")
+    assert [t for t in texts if "\t" in t] == ["0\t1\n8\t1\n", "0\t1\n5\t1\n", "0\t1\n5\t1\n", "7\t2\n"]
 
 
 def test_rating_streams_take_rows_in_any_order(spark, scratch):
