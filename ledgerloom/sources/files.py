@@ -25,8 +25,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     file is read in many splits, without gathering a file into one task: the
     scan tags each line with its split and a position that is contiguous
     inside the split; a small table of line counts per split (one row per
-    split) gives each split its offset within the file, and is broadcast back.
+    split) gives each split its offset within the file.  That table is written
+    first, so that Spark knows its size and broadcasts it only if it is small.
     """
+    from ledgerloom.session import fresh_dir, stage
+
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.text(list(paths)).select(
@@ -42,7 +45,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     offsets = splits.select(
         "file_name", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "_split"])
+    offsets = stage(offsets, fresh_dir(spark, "line_offsets"))
+    numbered = raw.join(offsets, ["file_name", "_split"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
