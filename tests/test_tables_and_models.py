@@ -105,7 +105,12 @@ def test_recommendations_are_unread_and_ranked(spark):
     )
     assert recs.join(rated, ["user_id", "isbn"], "left_semi").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"))
-    assert per_user.where("n > 10 OR m <> n").count() == 0
+    # Enough books of the catalogue are left for every reader.
+    assert per_user.where("n <> 10 OR m <> 10").count() == 0
+    explicit = spark.read.parquet(f"{path}/ratings.parquet").where("rating BETWEEN 1 AND 10")
+    assert per_user.count() == explicit.select("user_id").distinct().count() > 0
+    catalogue = spark.read.parquet(f"{path}/books.parquet").select(F.translate("isbn", '"', "").alias("isbn"))
+    assert recs.join(catalogue, "isbn", "left_anti").count() == 0
     metrics = {r["method"]: r for r in recommendations.reader_rating_prediction(spark, path).collect()}
     assert set(metrics) == {"global_mean", "biases", "biases_als"}
     assert all(m["n_scored"] > 0 and m["rmse"] >= 0 for m in metrics.values())
