@@ -162,7 +162,7 @@ def top_scorer_per_band_gender(spark: SparkSession, input_dir: str) -> DataFrame
     people = _people(spark, input_dir).select(
         age_band("age").alias("band"),
         normalised_gender("gender").alias("gender"),
-        integer_value("score").try_cast("int").alias("score"),
+        integer_value("score").alias("score"),
         "person_id", "name", "age",
     )
     eligible = people.where(
@@ -172,6 +172,7 @@ def top_scorer_per_band_gender(spark: SparkSession, input_dir: str) -> DataFrame
         eligible, ["band", "gender"], [("score", "desc"), ("person_id", "asc")], ["name", "age"]
     )
     out = fresh_dir(spark, "top_scorer_per_band_gender")
+    winners = winners.withColumn("score", F.col("score").try_cast("int"))
     write_partitioned(winners.select("band", "gender", "person_id", "name", "score", "age"), out, ["band"])
     back = spark.read.schema(WINNER_SCHEMA).parquet(out)
     return back.select("band", "gender", "person_id", "name", "score", "age")
@@ -183,14 +184,14 @@ WITH p AS (
          CASE lower(trim(gender, ' ')) WHEN 'm' THEN 'M' WHEN 'male' THEN 'M'
               WHEN 'f' THEN 'F' WHEN 'female' THEN 'F' END AS gender,
          CASE WHEN coalesce(regexp_full_match(trim(score, ' '), '-?[0-9]+'), false)
-              THEN TRY_CAST(trim(score, ' ') AS INTEGER) END AS score,
+              THEN TRY_CAST(trim(score, ' ') AS HUGEINT) END AS score,
          person_id, name, age
   FROM people
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY band, gender ORDER BY score DESC, person_id ASC) AS rn
   FROM p WHERE band IS NOT NULL AND gender IS NOT NULL AND score IS NOT NULL
 )
-SELECT band, gender, person_id, name, score, age FROM ranked WHERE rn = 1
+SELECT band, gender, person_id, name, TRY_CAST(score AS INTEGER) AS score, age FROM ranked WHERE rn = 1
 """
 
 
