@@ -18,7 +18,7 @@ from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import CELL_CHANGES
 from ledgerloom.sources.tables import load_table
 from ledgerloom.streaming.progress import base_and_deltas, mark_complete, table_feed
-from ledgerloom.streaming.ratings import run_until_caught_up
+from ledgerloom.streaming.ratings import bounded_feed, run_until_caught_up
 
 DECLARED_FAMILIES = ("personal", "official")
 # A new base folds the deltas once this many have accumulated.
@@ -28,10 +28,7 @@ COMPACT_EVERY = 16
 def change_feed(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(CELL_CHANGES).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return bounded_feed(spark, CELL_CHANGES, folder, file_glob, max_files_per_trigger)
 
 
 def current_state(spark: SparkSession, state_root: str, below: int | None = None) -> CellState | None:
@@ -107,10 +104,11 @@ def cells_stream_job(
 
 
 def cells_stream_apply(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the change log as a stream and return the resulting live cells."""
+    """Apply the change log as a stream; publish the live cells and the rejected changes."""
     root = root or fresh_dir(spark, "cells_stream_apply")  # a folder of an earlier run continues it
     folder, files = table_feed(spark, input_dir, "cell_changes")
-    return cells_stream_job(spark, folder, root, file_glob=files)
+    return cells_stream_job(spark, folder, root, file_glob=files, table="ledgerloom.streamed_cells",
+                            rejects_table="ledgerloom.streamed_cell_rejects")
 
 
 def _stream_sql() -> str:

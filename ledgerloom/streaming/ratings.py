@@ -31,16 +31,23 @@ from ledgerloom.streaming.progress import base_and_deltas, mark_complete, path_e
 RATING_COLUMNS = ["user_id", "isbn", "rating", "rated_at", "ingested_at"]
 # Ratings arrive at most this long after they were given.
 LATE_BOUND = dt.timedelta(days=31)
+# A backlog is worked off in batches of about this size.
+BATCH_BYTES = 64 << 30
+
+
+def bounded_feed(
+    spark: SparkSession, schema: T.StructType, folder: str, file_glob: str, max_files: int | None
+) -> DataFrame:
+    """A stream of Parquet files in batches of ``max_files``, or else of ``BATCH_BYTES``."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option(*limit).parquet(folder)
 
 
 def rating_feed(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The rating feed as a stream: Parquet files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(RATINGS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return bounded_feed(spark, RATINGS, folder, file_glob, max_files_per_trigger)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -187,15 +194,17 @@ _ROWS_SCHEMA = T.StructType(RATINGS.fields + [T.StructField("ingest_month", T.Da
 def append_distinct_rows(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Append the rows of ``batch`` that ``table`` does not hold yet, each once.
 
-    Rows are compared on all five columns, NULL equal to NULL; the table is
-    partitioned by arrival month and the month is a join key, so only the
-    months present in the batch are read.  Appending the same batch again adds
-    nothing.
+    Rows are compared on all five columns, NULL equal to NULL.  The table is
+    partitioned by arrival month, and only the months present in the batch (a
+    short list) are read.  Appending the same batch again adds nothing.
     """
-    rows = batch.dropDuplicates().withColumn("ingest_month", F.trunc(F.to_date("ingested_at"), "month"))
+    month = F.trunc(F.to_date("ingested_at"), "month")
+    rows = batch.dropDuplicates().withColumn("ingest_month", month)
     if path_exists(spark, table):
         old = spark.read.schema(_ROWS_SCHEMA).parquet(table)
-        same = [rows["ingest_month"] == old["ingest_month"]] + [rows[c].eqNullSafe(old[c]) for c in RATING_COLUMNS]
+        months = [r["m"] for r in batch.select(month.alias("m")).distinct().collect()]
+        old = old.where(F.col("ingest_month").isin([m for m in months if m]) | (F.col("ingest_month").isNull() & F.lit(None in months)))
+        same = [rows[c].eqNullSafe(old[c]) for c in RATING_COLUMNS]
         rows = rows.join(old, same, "left_anti")
     rows.sortWithinPartitions("ingest_month").write.mode("append").partitionBy("ingest_month").parquet(table)
 
@@ -214,9 +223,8 @@ def ratings_dedup_job(
 
     Repeats are equal in all five columns (NULL equal to NULL).  Each batch is
     de-duplicated and anti-joined with the rows already written, then appended;
-    the table is partitioned by arrival month, and the arrival month is a join key,
-    so the anti-join reads only the months present in the batch (dynamic
-    partition pruning).  No streaming state is kept and no row is dropped for
+    the table is partitioned by arrival month, and the anti-join reads only the
+    months present in the batch.  No streaming state is kept and no row is dropped for
     arriving out of order; a replayed batch finds its rows already written and
     appends nothing.
     """
