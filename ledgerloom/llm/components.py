@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from ledgerloom.session import stage
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, which has none itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.agg(F.max(F.expr("up > 1 OR up = 1 AND down = 1"))).first()[0]
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root`` (the smallest id it is linked to, directly or not) of all linked ids.
 
@@ -18,12 +26,9 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     """
     edges = stage(links.toDF("u", "v").filter("u != v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), f"{folder}/0")
-    before, step = None, 0
-    while True:
-        summary = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if summary == before or not summary[0]:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before, step = summary, step + 1
+    step = 0
+    while not _are_stars(edges):
+        step += 1
         # Larger neighbours of every node are linked to its smallest neighbour (or itself) ...
         lowest = stage(edges.union(edges.select("v", "u")).groupBy("u").agg(F.min("v").alias("m"))
                        .select("u", F.least("u", "m").alias("m")), f"{folder}/{step}-low")
@@ -33,3 +38,4 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         lowest = stage(edges.groupBy("u").agg(F.min("v").alias("m")), f"{folder}/{step}-min")
         others = edges.join(lowest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stage(lowest.toDF("u", "v").union(others).distinct(), f"{folder}/{step}")
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
