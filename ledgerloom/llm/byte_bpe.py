@@ -12,8 +12,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         tokenizer = load_encoder(ranks_file)
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}  # ids as 32-bit integers, which join faster than lists
         known_spans: dict[str, list[tuple[int, int]]] = {}
         for batch in slices(batches, 4 << 20):
             split = [split_pieces(t or "") for t in batch.column(1).to_pylist()]
@@ -94,11 +94,11 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
             for at in range(0, len(new), 10_000):
                 part = new[at : at + 10_000]
                 encoded = tokenizer.encode_batch(part) if offsets else tokenizer.encode_batch_fast(part)
-                known.update((p, e.ids) for p, e in zip(part, encoded))
+                known.update((p, array("i", e.ids).tobytes()) for p, e in zip(part, encoded))
                 if offsets:
                     known_spans.update((p, e.offsets) for p, e in zip(part, encoded))
             columns = [batch.column(0), _list_array(
-                [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in split])]
+                [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split])]
             if offsets:
                 spans = []
                 for pieces in split:
@@ -127,8 +127,9 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFra
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = load_decoder(ranks_file)
         for ids in batches:
-            yield pa.array([None if row is None else b"".join(map(table.__getitem__, row))
-                            for row in ids.to_pylist()], pa.binary())
+            values, ends, valid = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist(), ids.is_valid().to_pylist()
+            yield pa.array([b"".join(map(table.__getitem__, values[a:b].tolist())) if v else None
+                            for a, b, v in zip(ends, ends[1:], valid)], pa.binary())
 
     as_bytes = F.arrow_udf(run, "binary")
     return encoded.withColumn("decoded", as_bytes(F.col(ids_col))).withColumn(
