@@ -23,7 +23,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that repeat earlier ones; copies of documents stay whole."""
+    """Documents without the lines that repeat earlier ones; copies keep what their originals keep."""
     return line_dedup.drop_repeated_lines(docs)
 
 

@@ -126,18 +126,20 @@ def _hash(text: str) -> int:
 
 
 def _lines(docs: DataFrame, min_characters: int) -> DataFrame:
-    """``id``, ``line_no`` (from 0), ``line`` (hash) and ``length`` of every line long enough."""
+    """``id``, ``line_no`` (from 0), ``line`` (hash), ``length`` and ``whole`` (length of the text) of every line long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 8 << 20):
-            rows = [(i, n, _hash(line)) for i, text in enumerate(batch.column(1).to_pylist())
+            rows = [(i, n, _hash(line), len(line), len(text)) for i, text in enumerate(batch.column(1).to_pylist())
                     for n, line in enumerate((text or "").split("\n")) if len(line) >= min_characters]
-            at, number, line = zip(*rows) if rows else ((), (), ())
+            at, number, line, length, whole = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int32())), pa.array(number, pa.int32()), pa.array(line, pa.int64())],
-                names=["id", "line_no", "line"])
+                [batch.column(0).take(pa.array(at, pa.int32())), pa.array(number, pa.int32()), pa.array(line, pa.int64()),
+                 pa.array(length, pa.int32()), pa.array(whole, pa.int32())],
+                names=["id", "line_no", "line", "length", "whole"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, line_no int, line long")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, line_no int, line long, length int, whole int")
 
 
 def _signatures(docs: DataFrame, edits: int, min_characters: int) -> DataFrame:
@@ -222,17 +224,8 @@ def similar_lines(docs: DataFrame, folder: str, edits: int, min_characters: int)
             .select("a", "b", "x", "y").mapInArrow(close, "a long, b long"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line that repeats an earlier one: ``id_col``, ``line_no``, ``first_id``, ``first_line_no``.
-
-    Earlier means a smaller id, then a smaller line number (from 0).  The line named is the
-    first that equals the repeated line or differs from it by ``edits`` characters at most
-    (inserted, deleted or replaced).  Lines under ``min_characters`` characters are left
-    alone, as are null texts and rows without an id.  Rows that share an id and a line tie:
-    none repeats the other.  Other columns are ignored.
-    """
-    folder = fresh_dir(docs.sparkSession, "line_dedup")
+def _repeats(docs: DataFrame, folder: str, edits: int, min_characters: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``line_no``, ``origin`` (id and line number), ``length`` and ``whole`` of every repeated line."""
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = stage(_lines(texts, min_characters), f"{folder}/lines")
     place = F.struct("id", "line_no")
@@ -244,21 +237,62 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MI
     origins = stage(firsts.join(near, "line", "left").filter("n > 1 or near < first")
                     .select("line", F.least("first", "near").alias("origin")), f"{folder}/origins")
     return (lines.join(origins, "line").filter(F.struct("id", "line_no") > F.col("origin"))
-            .select(F.col("id").alias(id_col), "line_no", F.col("origin.id").alias("first_id"),
-                    F.col("origin.line_no").alias("first_line_no")))
+            .select("id", "line_no", "origin", "length", "whole"))
+
+
+def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every line that repeats an earlier one: ``id_col``, ``line_no``, ``first_id``, ``first_line_no``.
 
+    Earlier means a smaller id, then a smaller line number (from 0).  The line named is the
+    first that equals the repeated line or differs from it by ``edits`` characters at most
+    (inserted, deleted or replaced).  Lines under ``min_characters`` characters are left
+    alone, as are null texts and rows without an id.  Rows that share an id and a line tie:
+    none repeats the other.  Other columns are ignored.
+    """
+    folder = fresh_dir(docs.sparkSession, "line_dedup")
+    return _repeats(docs, folder, edits, min_characters, id_col, text_col).select(
+        F.col("id").alias(id_col), "line_no", F.col("origin.id").alias("first_id"),
+        F.col("origin.line_no").alias("first_line_no"))
 
-def drop_repeated_lines(docs: DataFrame, max_share: float = 0.5, id_col: str = "doc_id",
-                        text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the repeated lines of documents that otherwise have text of their own.
 
-    A document of which more than ``max_share`` (in characters) repeats others is a copy
-    rather than a page with boilerplate; it stays whole, for removal as a document.
+def _copies(repeats: DataFrame, share: float) -> DataFrame:
+    """``id`` of every document that is a copy, and the earlier document (``source``) that holds ``share`` of it.
+
+    What a copy has from documents later than its source is less than the rest, so the
+    source is the latest document from which more than the rest comes.  (If the source has
+    less text of its own than that, it is boilerplate itself.)  Lines that the source
+    repeats from elsewhere are found by their common origin.
+    """
+    enough, rest = share * F.col("whole"), (1 - share) * F.col("whole")
+    sources = (repeats.filter("origin.id != id").groupBy("id", F.col("origin.id").alias("source"))
+               .agg(F.sum("length").alias("length"), F.max("whole").alias("whole"))
+               .groupBy("id").agg(F.max(F.when(F.col("length") > rest, F.col("source"))).alias("source"),
+                                  F.sum("length").alias("length"), F.max("whole").alias("whole"))
+               .filter(F.col("source").isNotNull() & (F.col("length") >= enough)).select("id", "source"))
+    held = repeats.select(F.col("id").alias("source"), "origin", F.lit(True).alias("held")).distinct()
+    return (repeats.join(sources, "id").join(held, ["source", "origin"], "left")
+            .filter("held or origin.id = source").groupBy("id", "source")
+            .agg(F.sum("length").alias("length"), F.max("whole").alias("whole"))
+            .filter(F.col("length") >= enough).select("id", "source"))
+
+
+def drop_repeated_lines(docs: DataFrame, copy_share: float = 0.85, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without repeated lines, whatever their share of a document.
+
+    Only a document of which a single earlier one holds ``copy_share`` (in characters) is a
+    copy, for removal as a document: it keeps the lines that its source keeps, so that the
+    two stay alike.  Texts of one length that share 0.85 have a Jaccard similarity of about 0.75.
     """
-    repeated = (repeated_lines(docs, id_col=id_col, text_col=text_col, **options)
-                .groupBy(F.col(id_col).alias("__id")).agg(F.collect_set("line_no").alias("__lines")))
-    lines = F.split(text_col, "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("__lines", i)), "\n")
-    new = F.when(F.col("__lines").isNotNull() & (F.length(kept) >= (1 - max_share) * F.length(text_col)), kept)
-    joined = docs.join(repeated, F.col(id_col) == F.col("__id"), "left")
-    return joined.withColumn(text_col, F.coalesce(new, F.col(text_col))).select(docs.columns)
+    folder = fresh_dir(docs.sparkSession, "line_dedup")
+    repeats = stage(_repeats(docs, folder, edits, min_characters, id_col, text_col), f"{folder}/repeats")
+    numbers = F.array_sort(F.collect_set("line_no"))
+    dropped = (repeats.groupBy("id", "origin").agg(numbers.alias("numbers"))
+               .join(_copies(repeats, copy_share), "id", "left")
+               .withColumn("numbers", F.when(F.col("origin.id") == F.col("source"), F.slice("numbers", 2, F.size("numbers")))
+                           .otherwise(F.col("numbers")))
+               .groupBy(F.col("id").alias("__id")).agg(F.flatten(F.collect_list("numbers")).alias("__lines")))
+    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__lines", i)), "\n")
+    joined = docs.join(dropped, F.col(id_col) == F.col("__id"), "left")
+    return joined.withColumn(text_col, F.when(F.col("__lines").isNotNull(), kept).otherwise(F.col(text_col))).select(docs.columns)

@@ -62,3 +62,18 @@ def test_text_without_repeated_lines(spark):
     assert kept.columns == table.columns
     expected = {**dict(rows), 2: f"{own[::-1]}\nshort"}  # document 3 is a copy and stays whole
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == expected
+
+
+def test_pages_of_shared_lines_and_copies(spark):
+    # Pages made up for the test.
+    draw = random.Random(5)
+    footer, menu, *own = ["".join(draw.choices("abcdefgh ijklmnop", k=n)) for n in (350, 300, 150, 150, 150, 150, 150)]
+    rows = [(1, f"{own[0]}\n{footer}"), (2, f"{own[1]}\n{menu}"),
+            (3, f"{own[2]}\n{footer}"),  # 70% shared footer
+            (4, f"{footer}\n{menu}\n{own[3][:60]}"),  # nearly all of it shared, but by no single page
+            (5, f"{own[4]}\n{own[4]}\n{own[4]}"),  # repeats itself
+            (6, f"{own[2]}\n{footer}\nend"),  # a copy of page 3
+            (7, f"{own[4]}\n{own[4]}\n{own[4]}")]  # a copy of page 5
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {
+        1: rows[0][1], 2: rows[1][1], 3: own[2], 4: own[3][:60], 5: own[4], 6: f"{own[2]}\nend", 7: own[4]}
