@@ -26,6 +26,8 @@ from ledgerloom.session import fresh_dir, stage
 
 EDITS = 2
 MIN_CHARACTERS = 40
+# Equal lines count from here on, without white space around them; chance repeats of a word or two are shorter.
+MIN_EQUAL = 12
 FILTER_BITS = 1 << 24
 REMEMBERED = 200_000
 
@@ -125,13 +127,14 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _lines(docs: DataFrame, min_characters: int) -> DataFrame:
+def _lines(docs: DataFrame, min_characters: int, min_equal: int) -> DataFrame:
     """``id``, ``line_no`` (from 0), ``line`` (hash), ``length`` and ``whole`` (length of the text) of every line long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 8 << 20):
             rows = [(i, n, _hash(line), len(line), len(text)) for i, text in enumerate(batch.column(1).to_pylist())
-                    for n, line in enumerate((text or "").split("\n")) if len(line) >= min_characters]
+                    for n, line in enumerate((text or "").split("\n"))
+                    if len(line) >= min_characters or len(line) >= min_equal and len(line.strip()) >= min_equal]
             at, number, line, length, whole = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int32())), pa.array(number, pa.int32()), pa.array(line, pa.int64()),
@@ -224,10 +227,11 @@ def similar_lines(docs: DataFrame, folder: str, edits: int, min_characters: int)
             .select("a", "b", "x", "y").mapInArrow(close, "a long, b long"))
 
 
-def _repeats(docs: DataFrame, folder: str, edits: int, min_characters: int, id_col: str, text_col: str) -> DataFrame:
+def _repeats(docs: DataFrame, folder: str, edits: int, min_characters: int, min_equal: int, id_col: str,
+             text_col: str) -> DataFrame:
     """``id``, ``line_no``, ``origin`` (id and line number), ``length`` and ``whole`` of every repeated line."""
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = stage(_lines(texts, min_characters), f"{folder}/lines")
+    lines = stage(_lines(texts, min_characters, min_equal), f"{folder}/lines")
     place = F.struct("id", "line_no")
     firsts = stage(lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), f"{folder}/firsts")
     pairs = stage(similar_lines(texts, folder, edits, min_characters), f"{folder}/similar")
@@ -241,17 +245,18 @@ def _repeats(docs: DataFrame, folder: str, edits: int, min_characters: int, id_c
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", min_equal: int = MIN_EQUAL) -> DataFrame:
     """Every line that repeats an earlier one: ``id_col``, ``line_no``, ``first_id``, ``first_line_no``.
 
     Earlier means a smaller id, then a smaller line number (from 0).  The line named is the
     first that equals the repeated line or differs from it by ``edits`` characters at most
-    (inserted, deleted or replaced).  Lines under ``min_characters`` characters are left
+    (inserted, deleted or replaced).  Lines under ``min_characters`` characters repeat only
+    equal lines, and those under ``min_equal`` (without white space around them) are left
     alone, as are null texts and rows without an id.  Rows that share an id and a line tie:
     none repeats the other.  Other columns are ignored.
     """
     folder = fresh_dir(docs.sparkSession, "line_dedup")
-    return _repeats(docs, folder, edits, min_characters, id_col, text_col).select(
+    return _repeats(docs, folder, edits, min_characters, min_equal, id_col, text_col).select(
         F.col("id").alias(id_col), "line_no", F.col("origin.id").alias("first_id"),
         F.col("origin.line_no").alias("first_line_no"))
 
@@ -278,7 +283,7 @@ def _copies(repeats: DataFrame, share: float) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, copy_share: float = 0.85, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text", min_equal: int = MIN_EQUAL) -> DataFrame:
     """``docs`` without repeated lines, whatever their share of a document.
 
     Only a document of which a single earlier one holds ``copy_share`` (in characters) is a
@@ -286,7 +291,7 @@ def drop_repeated_lines(docs: DataFrame, copy_share: float = 0.85, edits: int =
     two stay alike.  Texts of one length that share 0.85 have a Jaccard similarity of about 0.75.
     """
     folder = fresh_dir(docs.sparkSession, "line_dedup")
-    repeats = stage(_repeats(docs, folder, edits, min_characters, id_col, text_col), f"{folder}/repeats")
+    repeats = stage(_repeats(docs, folder, edits, min_characters, min_equal, id_col, text_col), f"{folder}/repeats")
     numbers = F.array_sort(F.collect_set("line_no"))
     dropped = (repeats.groupBy("id", "origin").agg(numbers.alias("numbers"))
                .join(_copies(repeats, copy_share), "id", "left")

@@ -77,3 +77,10 @@ def test_pages_of_shared_lines_and_copies(spark):
     kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {
         1: rows[0][1], 2: rows[1][1], 3: own[2], 4: own[3][:60], 5: own[4], 6: f"{own[2]}\nend", 7: own[4]}
+
+
+def test_short_lines_repeat_equal_lines_only(spark):
+    notice, indented = "All rights reserved.", " " * 20 + "}"
+    rows = [(1, f"{notice}\nThing.\n{indented}"), (2, f"Thing.\n{notice}\n{indented}"), (3, "All rights reserved!")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 1, 0)]
