@@ -24,16 +24,33 @@ SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this "
                  "software and associated documentation files the software to deal in the software "
                  "without restriction",
+    "mit-grant-full": "permission is hereby granted free of charge to any person obtaining a copy of this "
+                      "software and associated documentation files the software to deal in the software "
+                      "without restriction including without limitation the rights to use copy modify merge "
+                      "publish distribute sublicense and or sell copies of the software and to permit persons "
+                      "to whom the software is furnished to do so subject to the following conditions",
+    "isc-release": "licensed under the isc license",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without "
+                 "fee is hereby granted provided that the above copyright notice and this permission notice "
+                 "appear in all copies",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies "
                   "or substantial portions of the software",
     "mit-warranty": "the software is provided as is without warranty of any kind express or implied including "
                     "but not limited to the warranties of merchantability fitness for a particular purpose and "
                     "noninfringement",
+    "mpl-terms": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl-release": "licensed under the mozilla public license version 2.0",
     "cc-by": "licensed under cc by 4.0",
     "cc-by-sa": "licensed under cc by sa 4.0",
     "cc-by-nc": "licensed under cc by nc 4.0",
-    "gpl3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl2-work": "this work is licensed under the gnu general public license version 2",
+    "cc-by-long": "licensed under a creative commons attribution 4.0 international license",
+    "cc-by-sa-long": "licensed under a creative commons attribution sharealike 4.0 international license",
+    "cc-by-nc-long": "licensed under a creative commons attribution noncommercial 4.0 international license",
+    "cc-by-nd-long": "licensed under a creative commons attribution noderivatives 4.0 international license",
+    "cc-by-nc-sa-long": "licensed under a creative commons attribution noncommercial sharealike 4.0 international license",
+    "cc-by-nc-nd-long": "licensed under a creative commons attribution noncommercial noderivatives 4.0 international license",
+    "gpl3-work": "licensed under the gnu general public license version 3",
+    "gpl2-work": "licensed under the gnu general public license version 2",
     "gpl-free": "this program is free software",
     "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
                   "published by the free software foundation either version 3 of the license or at your option "
@@ -41,6 +58,23 @@ SENTENCES = {
     "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
                   "published by the free software foundation either version 2 of the license or at your option "
                   "any later version",
+    "gpl-published": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                     "published by the free software foundation",
+    "lgpl-published": "you can redistribute it and or modify it under the terms of the gnu lesser general public "
+                      "license as published by the free software foundation",
+    "version2-later": "either version 2 of the license or at your option any later version",
+    "version21-later": "either version 2.1 of the license or at your option any later version",
+    "version3-later": "either version 3 of the license or at your option any later version",
+    "gpl-library": "this library is free software",
+    "lgpl3-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license "
+                   "as published by the free software foundation either version 3 of the license or at your option "
+                   "any later version",
+    "lgpl21-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license "
+                    "as published by the free software foundation either version 2.1 of the license or at your option "
+                    "any later version",
+    "agpl3-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license "
+                   "as published by the free software foundation either version 3 of the license or at your option "
+                   "any later version",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are "
                  "permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of "
@@ -59,10 +93,21 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
     ("Apache-2.0", ["apache-long", "apache-comply", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-warranty"]),
+    ("MIT", ["mit-grant-full", "mit-notice", "mit-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-terms"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-terms"]),
+    ("GPL-2.0-or-later", ["gpl-published", "version2-later"]),
+    ("GPL-3.0-or-later", ["gpl-published", "version3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-published", "version21-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-published", "version3-later"]),
+    ("LGPL-3.0-or-later", ["gpl-library", "lgpl3-terms"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-terms"]),
+    ("LGPL-2.1-or-later", ["gpl-library", "lgpl21-terms"]),
+    ("LGPL-2.1-or-later", ["gpl-free", "lgpl21-terms"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-terms"]),
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("MIT", ["mit-grant-full", "mit-notice"]),
     ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-long"]),
     ("MIT", ["mit-release"]),
@@ -70,6 +115,16 @@ RULES = [
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
+    ("CC-BY-4.0", ["cc-by-long"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-long"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-long"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-long"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-long"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-long"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-release"]),
+    ("MPL-2.0", ["mpl-terms"]),
+    ("MPL-2.0", ["mpl-release"]),
     ("GPL-3.0-only", ["gpl3-work"]),
     ("GPL-2.0-only", ["gpl2-work"]),
     ("All-Rights-Reserved", ["reserved"]),
@@ -84,9 +139,13 @@ MARKS = ["licens", "permi", "warrant", "redistribut", "rights", "free"]
 _ENDS = r"""(?<=[.;:!?])\s+|\n\s*\n|(?<=[^\p{L}\p{N}\s,()"'-])[ \t]*\n"""
 
 
+# What a notice is about, before "licensed under", and where it sends the reader.
+_ASIDE = r"^(?:this|the) [\p{L}\p{N}]+ is (?=(?:licensed|released) under )|(?<=license) see the .{1,30} for details$"
+
+
 def _normal(sentence):
     kept = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
-    return F.trim(F.regexp_replace(kept, " +", " "))
+    return F.regexp_replace(F.trim(F.regexp_replace(kept, " +", " ")), _ASIDE, "")
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -104,13 +163,12 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
         F.transform(F.split(text, _ENDS), lambda s, i: F.struct(
             F.element_at(known, _normal(s)).alias("sentence"), i.alias("position"))),
         lambda s: s["sentence"].isNotNull()).alias("found")).filter(F.size("found") > 0)
-    # Identifiers as "<a><b>": each rule takes its sequence out and leaves a gap.
-    rest = F.concat(F.lit("<"), F.array_join("found.sentence", "><"), F.lit(">"))
-    licences = []
-    for licence, names in RULES:
-        sequence = F.lit("<" + "><".join(names) + ">")
-        licences.append(F.when(rest.contains(sequence), F.lit(licence)))
-        rest = F.replace(rest, sequence, F.lit("|"))
+    # Identifiers as "<a><b>"; at each place the longest rule that fits takes its sequence.
+    sequences = {"<" + "><".join(names) + ">": licence for licence, names in sorted(RULES, key=lambda r: -len(r[1]))}
+    stated = F.create_map(*[F.lit(x) for pair in sequences.items() for x in pair])
+    matches = F.regexp_extract_all(F.concat(F.lit("<"), F.array_join("found.sentence", "><"), F.lit(">")),
+                                   F.lit("(" + "|".join(sequences) + ")"), F.lit(1))
+    licences = F.transform(matches, lambda m: F.element_at(stated, m))
     return found.select(
-        F.col(id_col), F.array_sort(F.array_distinct(F.array_compact(F.array(*licences)))).alias("licences"),
+        F.col(id_col), F.array_sort(F.array_distinct(licences)).alias("licences"),
         F.col("found.sentence").alias("sentences"), F.col("found.position").alias("positions"))
