@@ -16,7 +16,9 @@ from ledgerloom.llm import (
     passage_dedup,
     quality,
     sharding,
+    source_divergence,
     token_counts,
+    vector_links,
     vector_search,
 )
 from ledgerloom.session import fresh_dir
@@ -106,3 +108,13 @@ def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that another document has too."""
     return passage_dedup.repeated_passages(table(spark, folder, "documents"))
+
+
+def source_vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and which terms make the difference."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its near duplicates of the same label (cosine 0.98 or more) and their class."""
+    return vector_links.link_vectors(table(spark, folder, "embeddings"))
