@@ -29,6 +29,20 @@ def word_count(df: DataFrame, col: str = "value", word: str = "word", out: str =
     )
 
 
+def word_index(lines: DataFrame, folder: str) -> DataFrame:
+    """``word, file_name, n`` occurrences there, and ``n_files``, the files that hold the word.
+
+    Counts are written to ``folder`` first, so that a word found in every file is split when
+    its number of files is joined to them.
+    """
+    from ledgerloom.session import stage
+
+    counts = stage(lines.select("file_name", F.explode(words("value")).alias("word")).groupBy("word", "file_name")
+                   .agg(F.count(F.lit(1)).alias("n")), f"{folder}/counts")
+    files = stage(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), f"{folder}/files")
+    return counts.join(files, "word").select("word", "file_name", "n", "n_files")
+
+
 def key_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str = "") -> DataFrame:
     """Count, sum, max and min of ``value`` per key (NULL values ignored by sum/max/min)."""
     v = F.col(value)

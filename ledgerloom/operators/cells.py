@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.timeline import nearest
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 FAMILY_KEY = ["row_key", "family"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "seq"]
@@ -130,6 +132,35 @@ def live_cells(changes: DataFrame, families: Sequence[str]) -> DataFrame:
     return CellState.from_changes(changes, families).live()
 
 
+# Versions of a cell are looked up within stretches of 30 days of epoch milliseconds.
+HISTORY_SPAN = 30 * 86_400_000
+
+
+def cell_history(changes: DataFrame, families: Sequence[str], span: int = HISTORY_SPAN) -> DataFrame:
+    """Every version that a cell ever had, with the ``seq`` it was live from and to.
+
+    Returns ``CELL_KEY``, ``value``, ``valid_from``, ``valid_to`` (NULL while live) and ``ended_by``
+    (``put`` or ``delete``).  The cells live at any ``seq`` are the rows with ``valid_from`` at or
+    before it and ``valid_to`` NULL or after it.  Of several puts at one ``seq`` the greatest value
+    counts; a version deleted at its own ``seq`` never lived.
+    """
+    declared = changes.where(F.col("family").isin(list(families)))
+    op = F.col("op")
+    whole = declared.where(op == "delete_family").select(
+        "row_key", "family", F.lit(None).cast("string").alias("qualifier"), "seq", F.lit(True).alias("whole")).distinct()
+    own = declared.where(op.isin("put", "delete_cell")).groupBy(*CELL_KEY, "seq").agg(
+        F.max(F.when(op == "put", F.struct("value"))).alias("put"), F.max(op == "delete_cell").alias("cleared"))
+    events = nearest(own.unionByName(whole, allowMissingColumns=True), FAMILY_KEY, "seq",
+                     {"family_end": F.when(F.col("whole"), F.col("seq"))}, span, ahead=True)
+    events = nearest(events.where("whole IS NULL"), CELL_KEY, "seq",
+                     {"next": F.col("seq"), "next_cleared": F.when(F.col("cleared"), F.col("seq"))}, span, ahead=True, same=False)
+    end = F.least("next", "family_end")
+    ended_by = F.when(F.coalesce((end == F.col("next_cleared")) | (end == F.col("family_end")), F.lit(False)), "delete").otherwise("put")
+    return events.where("put IS NOT NULL AND NOT cleared AND (family_end IS NULL OR family_end > seq)").select(
+        *CELL_KEY, F.col("put.value").alias("value"), F.col("seq").alias("valid_from"), end.alias("valid_to"),
+        F.when(end.isNotNull(), ended_by).alias("ended_by"))
+
+
 def cells_to_rows(cells: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per row key with a column per ``(family, qualifier)``; absent cells NULL.
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.cells import (
     CELL_COLUMNS,
+    HISTORY_SPAN,
     CellState,
+    cell_history,
     cells_to_rows as pivot_cells,
     delete_cells,
     latest_puts,
@@ -23,7 +25,8 @@ from ledgerloom.operators.cells import (
     rows_to_cells,
     scan_cells,
 )
-from ledgerloom.session import fresh_dir, read_input
+from ledgerloom.operators.timeline import nearest
+from ledgerloom.session import fresh_dir, read_input, stage
 from ledgerloom.sources.tables import load_table
 
 DECLARED_FAMILIES = ("personal", "official")
@@ -192,3 +195,67 @@ def cells_to_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 CELLS_TO_ROWS_SQL = _PUTS_SQL + f"\nSELECT row_key, {_pivot_sql(EMPLOYEE_COLUMNS)} FROM live GROUP BY row_key"
+
+
+def cells_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of every cell with the time it was live, so that the table can be read as of any moment."""
+    return cell_history(_changes(spark, input_dir), DECLARED_FAMILIES)
+
+
+_HISTORY_SQL = """
+WITH declared AS (SELECT * FROM cell_changes WHERE family IN ('personal', 'official')
+), versions AS (
+  SELECT row_key, family, qualifier, seq, max(value) AS value FROM declared WHERE op = 'put' GROUP BY ALL
+), cells AS (SELECT DISTINCT row_key, family, qualifier FROM declared WHERE op <> 'delete_family'
+), deletes AS (
+  SELECT row_key, family, qualifier, seq FROM declared WHERE op = 'delete_cell'
+  UNION
+  SELECT c.row_key, c.family, c.qualifier, d.seq FROM declared d JOIN cells c USING (row_key, family) WHERE d.op = 'delete_family'
+), ends AS (
+  SELECT row_key, family, qualifier, seq, 'put' AS how FROM versions UNION ALL SELECT *, 'delete' FROM deletes
+), history AS (
+  SELECT v.row_key, v.family, v.qualifier, any_value(v.value) AS value, v.seq AS valid_from, min(e.seq) AS valid_to,
+         min(e.how) FILTER (WHERE e.seq = e.first) AS ended_by
+  FROM versions v LEFT JOIN (
+    SELECT v.row_key, v.family, v.qualifier, v.seq AS start, e.seq, e.how, min(e.seq) OVER (PARTITION BY v.row_key, v.family, v.qualifier, v.seq) AS first
+    FROM versions v JOIN ends e ON v.row_key = e.row_key AND v.family = e.family
+      AND v.qualifier IS NOT DISTINCT FROM e.qualifier AND e.seq > v.seq
+  ) e ON v.row_key = e.row_key AND v.family = e.family AND v.qualifier IS NOT DISTINCT FROM e.qualifier AND v.seq = e.start
+  WHERE NOT EXISTS (SELECT 1 FROM deletes d WHERE d.row_key = v.row_key AND d.family = v.family
+                    AND d.qualifier IS NOT DISTINCT FROM v.qualifier AND d.seq = v.seq)
+  GROUP BY v.row_key, v.family, v.qualifier, v.seq
+)"""
+
+CELLS_HISTORY_SQL = _HISTORY_SQL + "\nSELECT * FROM history"
+
+
+def profile_at_company_change(spark: SparkSession, input_dir: str, span: int = HISTORY_SPAN) -> DataFrame:
+    """For every company an employee was given: city, degree and previous company as of that moment.
+
+    One pass along each employee's versions finds the latest of each cell; no version is joined
+    with all others.
+    """
+    history = stage(cells_history(spark, input_dir).where("""
+        (family, qualifier) IN (('official', 'company'), ('official', 'degree'), ('personal', 'city'))"""),
+        f"{fresh_dir(spark, 'profile_at_company_change')}/history")
+    version = F.struct("value", "valid_to")
+    moments = history.groupBy("row_key", F.col("valid_from").alias("seq")).agg(
+        *(F.max(F.when(F.col("qualifier") == q, version)).alias(f"new_{q}") for q in ("company", "city", "degree")))
+    known = nearest(moments, ["row_key"], "seq", {q: F.col(f"new_{q}") for q in ("city", "degree")}, span)
+    known = nearest(known.where("new_company IS NOT NULL"), ["row_key"], "seq", {"previous": F.col("new_company")}, span, same=False)
+    alive = lambda q, at: F.when(F.coalesce(F.col(f"{q}.valid_to") > at, F.lit(True)), F.col(f"{q}.value"))
+    seq = F.col("seq")
+    return known.select("row_key", "seq", F.col("new_company.value").alias("company"), alive("city", seq).alias("city"),
+                        alive("degree", seq).alias("degree"), alive("previous", seq - 1).alias("previous_company"))
+
+
+PROFILE_AT_COMPANY_CHANGE_SQL = _HISTORY_SQL + """
+SELECT c.row_key, c.valid_from AS seq, c.value AS company,
+       (SELECT any_value(h.value) FROM history h WHERE h.row_key = c.row_key AND h.family = 'personal' AND h.qualifier = 'city'
+        AND h.valid_from <= c.valid_from AND (h.valid_to IS NULL OR h.valid_to > c.valid_from)) AS city,
+       (SELECT any_value(h.value) FROM history h WHERE h.row_key = c.row_key AND h.family = 'official' AND h.qualifier = 'degree'
+        AND h.valid_from <= c.valid_from AND (h.valid_to IS NULL OR h.valid_to > c.valid_from)) AS degree,
+       (SELECT any_value(h.value) FROM history h WHERE h.row_key = c.row_key AND h.family = 'official' AND h.qualifier = 'company'
+        AND h.valid_from <= c.valid_from - 1 AND (h.valid_to IS NULL OR h.valid_to > c.valid_from - 1)) AS previous_company
+FROM history c WHERE c.family = 'official' AND c.qualifier = 'company'
+"""

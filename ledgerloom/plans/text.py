@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.text import strip_trailing_cr, words
-from ledgerloom.operators.aggregates import count_rows, word_count as count_words
+from ledgerloom.operators.aggregates import count_rows, word_count as count_words, word_index
 from ledgerloom.operators.ranking import in_input_order, top_n
 from ledgerloom.operators.rows import filter_by_length
 from ledgerloom.operators.sketches import heavy_hitters
 from ledgerloom.session import fresh_dir, read_input
-from ledgerloom.sources.sinks import read_delimited_folder, write_delimited
+from ledgerloom.sources.files import read_text_files
+from ledgerloom.sources.sinks import read_delimited_folder, write_delimited, write_text_files
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 LINE_COUNT_SCHEMA = T.StructType([T.StructField("n_lines", T.LongType())])
@@ -97,3 +98,19 @@ def approx_distinct_words(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_words"),
         F.hll_sketch_estimate(F.hll_sketch_agg("word", 14)).cast("long").alias("approx_distinct"),
     )
+
+
+def text_files_word_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which text files hold each word, and how often; made from the files, which are written first."""
+    out = fresh_dir(spark, "text_files_word_index")
+    write_text_files(_lines(spark, input_dir), f"{out}/text")
+    return word_index(read_text_files(spark, f"{out}/text"), out)
+
+
+TEXT_FILES_WORD_INDEX_SQL = r"""
+WITH words AS (
+  SELECT file_name, unnest(string_split_regex(value, '[ \t\n\r\f]+')) AS word FROM text_lines
+)
+SELECT word, file_name, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_files
+FROM words WHERE word <> '' GROUP BY word, file_name
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.text import field, split_fields, strip_trailing_cr
+from ledgerloom.sources.sinks import quoted_options
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -138,18 +139,21 @@ def read_lenient(
 
 def read_quoted(
     spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, sep: str = ";",
-    header: bool = True,
+    header: bool = True, line_breaks: bool = True,
 ) -> DataFrame:
-    """Read quoted delimited exports (a separator inside quotes stays in the field)."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .csv(paths if isinstance(paths, str) else list(paths))
-    )
+    """Read quoted delimited exports; separators, line breaks and backslashes inside quotes stay in the field.
+
+    An empty field without quotes is NULL, and ``""`` is the empty string.  A value may hold line
+    breaks, so one task reads one file from end to end; ``line_breaks=False`` lets Spark split
+    large files of exports that have none.
+    """
+    options = quoted_options(sep, header) | {"multiLine": str(line_breaks).lower()}
+    return spark.read.schema(schema).options(**options).csv(paths if isinstance(paths, str) else list(paths))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, value`` of every line in a folder written by ``write_text_files``."""
+    return spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path).select("file_name", "value")
 
 
 def fixed_width_fields(value, fields: Sequence[tuple[str, int, int]]) -> list:

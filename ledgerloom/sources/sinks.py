@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
+# NULL in quoted text, where ``\\N`` is text like any other: a control character that stands alone in no real field.
+QUOTED_NULL = "\x02"
 
 _TEXT_OPTIONS = {
     "header": "false",
@@ -33,6 +35,11 @@ def text_options(sep: str) -> dict:
     return {**_TEXT_OPTIONS, "sep": sep}
 
 
+def quoted_options(sep: str, header: bool = False) -> dict:
+    """Options to write and read text whose line breaks and backslashes stay as they are, inside quotes."""
+    return {**text_options(sep), "header": str(header).lower(), "nullValue": QUOTED_NULL, "multiLine": "true"}
+
+
 def _escaped(text: Column) -> Column:
     for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
         text = F.replace(text, F.lit(raw), F.lit(written))
@@ -68,3 +75,21 @@ def write_partitioned(
 ) -> None:
     """Write one folder per value of ``by`` (``by=value/part-*``) in a single pass."""
     df.write.mode(mode).partitionBy(*by).format(fmt).save(path)
+
+
+def write_quoted(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists") -> None:
+    """Write quoted delimited files, each with a header line; quotes inside a value are doubled.
+
+    ``read_quoted`` gives back the same rows: line breaks are kept inside the quotes, and NULL
+    differs from every text that a field can sensibly hold.
+    """
+    df.write.mode(mode).options(**quoted_options(sep, header=True), quoteAll="true").csv(path)
+
+
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write a line table as plain text: one file for each ``file_name``, lines by ``line_no``.
+
+    A file lies in a folder of its own that carries its name (``file_name=...``).
+    """
+    (lines.select("file_name", "line_no", "value").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "value").write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(path))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerloom.sources.sinks import text_options
+from ledgerloom.sources.sinks import quoted_options
 
 
 def quote_name(name: str) -> str:
@@ -49,9 +49,13 @@ def create_external_table(
     spark: SparkSession, name: str, schema: T.StructType, location: str, sep: str = "\t",
     comment: str | None = None,
 ) -> None:
-    """Declare a delimited external table at ``location``; dropping it keeps the files."""
+    """Declare a delimited external table at ``location``; dropping it keeps the files.
+
+    Every text comes back as it went in, with its line breaks; ``read_quoted`` without a header
+    reads the files once the table is gone.
+    """
     ensure_table_database(spark, name)
-    options = ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in text_options(sep).items())
+    options = ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in quoted_options(sep).items())
     comment_sql = f" COMMENT {_sql_string(comment)}" if comment else ""
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     spark.sql(

@@ -17,7 +17,8 @@ from conftest import duck, input_dir, normalise
 MODULES = [
     "ledgerloom.plans.books", "ledgerloom.plans.cars", "ledgerloom.plans.weather",
     "ledgerloom.plans.stores", "ledgerloom.plans.people", "ledgerloom.plans.text",
-    "ledgerloom.plans.cells", "ledgerloom.streaming.ratings", "ledgerloom.streaming.cells",
+    "ledgerloom.plans.cells", "ledgerloom.plans.readers", "ledgerloom.plans.catalogue", "ledgerloom.plans.exports",
+    "ledgerloom.streaming.ratings", "ledgerloom.streaming.cells",
     "ledgerloom.streaming.histogram",
 ]
 
