@@ -26,7 +26,7 @@ from ledgerloom.llm.text import WordHashes, gram_hashes, signed, slices
 from ledgerloom.session import fresh_dir, stage
 
 SHINGLE = 5
-COUNTERS = 1 << 16
+COUNTERS = 1 << 20
 FILTER_BITS = 1 << 24
 MOST_MATCHES = 32
 # Estimated documents that share a shingle which isn't known to be frequent, and the cost of
@@ -62,11 +62,12 @@ def _sizes_and_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
         for batch in slices(batches, 8 << 20):
-            keys, sizes, texts = [], [], batch.column(1).to_pylist()
+            keys, sizes, texts, used = [], [], batch.column(1).to_pylist(), [np.zeros(0, np.uint64)]
             for shingles in shingle_sets(texts, hashes):
-                counts += np.bincount(shingles & np.uint64(COUNTERS - 1), minlength=COUNTERS)
+                used.append(shingles & np.uint64(COUNTERS - 1))
                 keys.append(_key(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
+            counts += np.bincount(np.concatenate(used).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()), pa.array(map(_content, texts), pa.int64()),
                  pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names=names)
@@ -100,7 +101,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     number of matches to ask for (see ``_PLACE``); it sorts by the first of them.
     """
     frequency = np.maximum(counts - np.median(counts), 0).astype(np.float32)
-    rank = np.empty(COUNTERS, np.uint16)
+    rank = np.empty(COUNTERS, np.uint32)
     rank[np.argsort(counts, kind="stable")] = np.arange(COUNTERS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,8 +230,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     scanned = stage(_sizes_and_counts(texts), f"{folder}/scanned")
     counts = np.zeros(COUNTERS, np.int64)
-    for counter, n in scanned.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("n")).collect():
-        counts[counter] = n  # a fixed number of counters
+    # A fixed number of counters.
+    summed = scanned.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[summed["counter"].to_numpy()] = summed["n"].to_numpy()
     documents = scanned.filter("counter IS NULL").select("id", "key", "n")
     contents = scanned.filter("key IS NOT NULL").groupBy("key").agg(F.min("content").alias("content"))
 

@@ -13,12 +13,11 @@ joined once.  Line texts are fetched only for candidate pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import slices
@@ -111,16 +110,15 @@ def edit_distance(a: str, b: str, limit: int) -> int:
 
 
 def character_counts(line: str) -> int:
-    """How many characters of each of 8 kinds a line has, modulo 256, packed into 64 bits."""
-    kinds = np.frombuffer(line.encode("utf-32-le"), np.uint32) & 7
-    return int(np.bincount(kinds, minlength=8).astype(np.uint8).view(np.int64)[0])
+    """How many characters of each of 32 kinds a line has, modulo 4, packed into 64 bits.
+
+    Each count is a two-bit Gray code, so counts that differ by one differ in one bit.
+    """
+    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 31, minlength=32).astype(np.uint64) & np.uint64(3)
+    return int(((counts ^ (counts >> np.uint64(1))) << _PLACES).sum(dtype=np.uint64).view(np.int64))
 
 
-def _count_difference(a: str, b: str) -> Column:
-    """At most this many counts differ by one; an edit changes two of them at most."""
-    apart = [F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)))
-             for i in range(8)]
-    return reduce(lambda x, y: x + y, [F.least(d, 256 - d) for d in apart])
+_PLACES = np.arange(0, 64, 2, dtype=np.uint64)
 
 
 def _hash(text: str) -> int:
@@ -206,7 +204,8 @@ def similar_lines(docs: DataFrame, folder: str, edits: int, min_characters: int)
     signatures = stage(_signatures(docs, edits, min_characters), f"{folder}/signatures")
     index = signatures.filter("indexed").select("segment", F.col("line").alias("a"), F.col("counts").alias("counts_a"))
     probe = signatures.filter("not indexed").select("segment", F.col("line").alias("b"), F.col("counts").alias("counts_b"))
-    possible = (F.col("a") != F.col("b")) & (_count_difference("counts_a", "counts_b") <= 2 * edits)
+    # An edit changes two counts by one at most.
+    possible = (F.col("a") != F.col("b")) & (F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * edits)
     pairs = stage(index.join(probe, "segment").filter(possible).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs")
     bit = F.pmod(F.col("line"), F.lit(FILTER_BITS)) + 1
