@@ -15,7 +15,7 @@ sort-merges and the hot store's partition is split by the skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -359,3 +359,71 @@ def approx_distinct_refs_per_store(spark: SparkSession, input_dir: str) -> DataF
     """Per store id: exact transaction rows and an HLL estimate of distinct reference ids."""
     txns = _txns(spark, input_dir).where(F.col("store_id").isNotNull())
     return approx_distinct_per_key(txns, ["store_id"], "ref_id", "approx_refs", "n_txns")
+
+
+# --------------------------------------------------------------------------- months and subtotals
+
+
+def store_monthly_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Revenue and refunds per store and month, and the change in revenue from the month before.
+
+    The window that looks back runs over one row per store and month.
+    """
+    txns = typed_txns(_txns(spark, input_dir)).dropna(subset=["store_id", "txn_date", "amount"])
+    amount, zero = F.col("amount"), F.lit(0).cast(MONEY)
+    months = txns.groupBy("store_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.coalesce(F.sum(F.when(amount > 0, amount)), zero).cast(MONEY).alias("revenue"),
+        F.coalesce(-F.sum(F.when(amount < 0, amount)), zero).cast(MONEY).alias("refunds"))
+    before = Window.partitionBy("store_id").orderBy("month")
+    follows = F.add_months(F.lag("month").over(before), 1) == F.col("month")
+    return months.withColumn("revenue_change", F.when(follows, F.col("revenue") - F.lag("revenue").over(before)).cast(MONEY))
+
+
+STORE_MONTHLY_REVENUE_SQL = _TYPED_SQL + """
+, months AS (
+  SELECT store_id, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+         CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(18,2)) AS revenue,
+         CAST(coalesce(-sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(18,2)) AS refunds
+  FROM typed WHERE store_id IS NOT NULL AND txn_date IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.store_id, m.month, m.revenue, m.refunds, CAST(m.revenue - b.revenue AS DECIMAL(18,2)) AS revenue_change
+FROM months m LEFT JOIN months b ON m.store_id = b.store_id AND b.month = m.month - INTERVAL 1 MONTH
+"""
+
+SUBTOTAL_COLUMNS = ("store_type", "city", "year")
+
+
+def store_sales_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales by store type, city and year, with every subtotal and the grand total in one table.
+
+    Transactions shrink to one row per store and year before they meet the stores; the eight
+    levels are made from those rows.
+    """
+    order = [x for c in ("store_name", "store_type", "city") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    master = stage(_stores(spark, input_dir).groupBy("store_id").agg(F.min(F.struct(*order)).alias("s"))
+                   .select("store_id", "s.store_type", "s.city"), f"{fresh_dir(spark, 'store_sales_subtotals')}/stores")
+    sales = (typed_txns(_txns(spark, input_dir)).dropna(subset=["txn_date", "amount"])
+             .groupBy("store_id", F.year("txn_date").alias("year")).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    totals = sales.join(master, "store_id").cube(*SUBTOTAL_COLUMNS).agg(
+        *(F.grouping(c).alias(f"all_{c}") for c in SUBTOTAL_COLUMNS), F.sum("n").alias("n_txns"),
+        F.countDistinct("store_id").alias("n_stores"), F.sum("total").cast(MONEY).alias("total_amount"))
+    named = F.array_join(F.array_compact(F.array(*(F.when(F.col(f"all_{c}") == 0, c) for c in SUBTOTAL_COLUMNS))), ",")
+    # A grand total of nothing is no row.
+    return totals.where("n_txns > 0").select(F.when(named == "", "all").otherwise(named).alias("level"), *SUBTOTAL_COLUMNS,
+                                             "n_txns", "n_stores", "total_amount")
+
+
+STORE_SALES_SUBTOTALS_SQL = _TYPED_SQL + """
+, master AS (
+  SELECT store_id, store_type, city FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY store_name NULLS LAST, store_type NULLS LAST, city NULLS LAST) AS rn
+    FROM stores) WHERE rn = 1
+), sales AS (
+  SELECT m.store_type, m.city, CAST(year(t.txn_date) AS INTEGER) AS year, t.store_id, t.amount
+  FROM typed t JOIN master m ON t.store_id = m.store_id WHERE t.txn_date IS NOT NULL AND t.amount IS NOT NULL
+)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(store_type) = 0 THEN 'store_type' END,
+                                 CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(year) = 0 THEN 'year' END), ''), 'all') AS level,
+       store_type, city, year, count(*) AS n_txns, count(DISTINCT store_id) AS n_stores, CAST(sum(amount) AS DECIMAL(18,2)) AS total_amount
+FROM sales GROUP BY CUBE (store_type, city, year) HAVING count(*) > 0
+"""

@@ -23,7 +23,8 @@ from ledgerloom.functions.numbers import DECIMAL_TEXT, parse_decimal
 from ledgerloom.operators.quarantine import first_failure, publish_split
 from ledgerloom.operators.rows import classify_extremes
 from ledgerloom.operators.sketches import group_quantiles
-from ledgerloom.session import fresh_dir, read_input
+from ledgerloom.operators.timeline import nearest
+from ledgerloom.session import fresh_dir, read_input, stage
 from ledgerloom.sources.files import fixed_width_fields
 from ledgerloom.sources.sinks import read_delimited_folder, write_delimited
 from ledgerloom.sources.tables import load_table
@@ -240,3 +241,81 @@ SELECT station, CAST(year(day) AS INTEGER) AS year, count(*) AS n_days,
        sum(n_resends) AS n_resends
 FROM daily GROUP BY 1, 2, 4
 """
+
+
+# Readings are looked up within stretches of ten years of days.
+SERIES_SPAN = 3_660
+LONGEST_GAP = 2
+
+
+def station_days_filled(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per station and calendar day; gaps of up to two days are estimated on a straight line."""
+    daily = stage(daily_readings(spark, input_dir), f"{fresh_dir(spark, 'station_days_filled')}/daily")
+    days = daily.groupBy("station").agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        "station", F.explode(F.sequence("first", "last")).alias("day"))
+    series = days.join(daily, ["station", "day"], "left").withColumn("at", F.unix_date("day").cast("long"))
+    readings = {c: F.when(F.col(c).isNotNull(), F.struct("at", F.col(c).alias("v"))) for c in ("t_max", "t_min")}
+    series = nearest(series, ["station"], "at", {f"{c}_before": r for c, r in readings.items()}, SERIES_SPAN)
+    series = nearest(series, ["station"], "at", {f"{c}_after": r for c, r in readings.items()}, SERIES_SPAN, ahead=True)
+
+    def filled(c: str):
+        before, after = F.col(f"{c}_before"), F.col(f"{c}_after")
+        days_between = after["at"] - before["at"]
+        line = before["v"] + (after["v"] - before["v"]) * (F.col("at") - before["at"]) / days_between
+        return F.coalesce(F.col(c), F.when(days_between <= LONGEST_GAP + 1, F.round(line, 4)))
+
+    return series.select("station", "day", *(filled(c).alias(c) for c in readings),
+                         *((F.col(c).isNull() & filled(c).isNotNull()).alias(f"{c}_estimated") for c in readings))
+
+
+def _filled_sql(c: str) -> str:
+    return f"""
+  SELECT d.station, d.day, coalesce(d.{c}, CASE WHEN a.day - b.day <= 3 THEN round(b.{c} + (a.{c} - b.{c}) * (d.day - b.day) / (a.day - b.day), 4) END) AS v,
+         d.{c} IS NULL AND coalesce(a.day - b.day <= 3, FALSE) AS estimated
+  FROM days d ASOF LEFT JOIN (SELECT * FROM daily WHERE {c} IS NOT NULL) b ON d.station = b.station AND d.day >= b.day
+  ASOF LEFT JOIN (SELECT * FROM daily WHERE {c} IS NOT NULL) a ON d.station = a.station AND d.day <= a.day"""
+
+
+STATION_DAYS_FILLED_SQL = _DAILY_SQL + f"""
+, calendar AS (
+  SELECT station, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily GROUP BY station
+), days AS (SELECT c.station, c.day, t_max, t_min FROM calendar c LEFT JOIN daily USING (station, day)
+), high AS ({_filled_sql("t_max")}), low AS ({_filled_sql("t_min")})
+SELECT station, day, high.v AS t_max, low.v AS t_min, high.estimated AS t_max_estimated, low.estimated AS t_min_estimated
+FROM high JOIN low USING (station, day)
+"""
+
+
+def hot_spell_spread(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many other stations' hot spells overlap each hot spell, and on how many days.
+
+    Spells are never paired.  What overlaps the days a to b is what is hot on day a, and what
+    begins after a up to b; a station counts once, by its first spell that isn't over before a.
+    Both come from tables with a row per day, so a heat wave at every station costs no more.
+    """
+    out = fresh_dir(spark, "hot_spell_spread")
+    spells = stage(hot_spells(spark, input_dir).select("station", "first_day", "last_day"), f"{out}/spells")
+    before = F.lag("last_day").over(Window.partitionBy("station").orderBy("first_day"))
+    day = F.explode(F.sequence("first_day", "last_day")).alias("day")
+    hot = spells.select(day).groupBy("day").agg(F.count(F.lit(1)).alias("n_hot"))
+    begun = (spells.select(F.col("first_day").alias("day"), before.alias("before")).groupBy("day", "before").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("day").agg(F.collect_list(F.struct("before", "n")).alias("begun")))
+    by_day = stage(hot.join(begun, "day", "left"), f"{out}/days")
+    later = F.when(F.col("day") > F.col("first_day"), F.col("begun"))
+    total = lambda rows: F.coalesce(F.aggregate(rows, F.lit(0).cast("long"), lambda x, r: x + r["n"]), F.lit(0).cast("long"))
+    new = F.filter(later, lambda r: r["before"].isNull() | (r["before"] < F.col("first_day")))
+    first = F.when(F.col("day") == F.col("first_day"), F.col("n_hot") - 1).otherwise(F.lit(0))
+    spread = (spells.select("first_day", "last_day").distinct().select("first_day", "last_day", day).join(by_day, "day")
+              .groupBy("first_day", "last_day").agg(F.sum(first + total(later)).alias("n_spells"), F.sum(first + total(new)).alias("n_stations"),
+                                                    F.sum(F.col("n_hot") - 1).alias("n_shared_days")))
+    return spells.join(spread, ["first_day", "last_day"]).select("station", "first_day", "last_day", "n_spells", "n_stations", "n_shared_days")
+
+
+HOT_SPELL_SPREAD_SQL = f"""
+WITH spells AS ({HOT_SPELLS_SQL})
+SELECT a.station, a.first_day, a.last_day, count(b.station) AS n_spells, count(DISTINCT b.station) AS n_stations,
+       CAST(coalesce(sum(least(a.last_day, b.last_day) - greatest(a.first_day, b.first_day) + 1)
+                     FILTER (WHERE b.station IS NOT NULL), 0) AS BIGINT) AS n_shared_days
+FROM spells a LEFT JOIN spells b ON a.station <> b.station AND a.first_day <= b.last_day AND b.first_day <= a.last_day
+GROUP BY a.station, a.first_day, a.last_day
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,17 @@ from ledgerloom.functions.dates import ntz_hour_start
 from ledgerloom.functions.text import strip_quotes
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources.schemas import RATINGS
-from ledgerloom.streaming.progress import base_and_deltas, mark_complete, path_exists, read_text, table_feed, write_text
-
+from ledgerloom.streaming.progress import (
+    base_and_deltas,
+    list_complete_versions,
+    mark_complete,
+    path_exists,
+    read_text,
+    table_feed,
+    write_text,
+)
+
+HOURS_SCHEMA = "window_start timestamp_ntz, n_ratings long, n_explicit long, n_null long"
 RATING_COLUMNS = ["user_id", "isbn", "rating", "rated_at", "ingested_at"]
 # Ratings arrive at most this long after they were given.
 LATE_BOUND = dt.timedelta(days=31)
@@ -114,16 +123,23 @@ def commit_hour_counts(
     mark_complete(spark, path, base=fold)
     if clock is None:
         return
-    # Hours whose end is at least the late bound before the clock are final.
-    final_before = clock - LATE_BOUND - dt.timedelta(hours=1)
-    totals = _summed_hours(spark, state).where(
-        F.col("window_start") <= F.lit(final_before.isoformat(sep=" ")).cast("timestamp_ntz")
-    )
+    start = F.col("window_start")
+    totals = _summed_hours(spark, state).where(start < _due_before(clock))
     if before is not None:
-        done_before = before - LATE_BOUND - dt.timedelta(hours=1)
-        totals = totals.where(F.col("window_start") > F.lit(done_before.isoformat(sep=" ")).cast("timestamp_ntz"))
-    totals.write.mode("overwrite").parquet(f"{root}/hours/v={batch_id}")
-    mark_complete(spark, f"{root}/hours/v={batch_id}")
+        # Hours emitted earlier are emitted again only if the batch has rows for them.
+        touched = _batch_hourly(batch).select("window_start", F.lit(True).alias("touched"))
+        totals = totals.join(touched, "window_start", "left").where(F.col("touched") | (start >= _due_before(before))).drop("touched")
+    _emit_hours(spark, totals, root, 2 * batch_id)
+
+
+def _due_before(clock: dt.datetime) -> Column:
+    """Hours that start earlier ended more than the late bound before the clock."""
+    return F.lit((clock - LATE_BOUND - dt.timedelta(hours=1)).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _emit_hours(spark: SparkSession, hours: DataFrame, root: str, version: int) -> None:
+    hours.write.mode("overwrite").parquet(f"{root}/hours/v={version}")
+    mark_complete(spark, f"{root}/hours/v={version}")
 
 
 def ratings_hourly_job(
@@ -135,11 +151,11 @@ def ratings_hourly_job(
     Each micro-batch's hourly counts are committed as a delta (folded into a
     base every ``compact_every`` batches) and added to the totals, so no row is
     ever dropped, whatever order the rows arrive in.  The arrival clock is the
-    latest ``ingested_at`` seen; ratings arrive at most 31 days after they were
-    given, so an hour whose end lies more than 31 days before the clock can no
-    longer change: each batch appends the hours that became final with it to
-    ``root/hours`` (one folder per batch id, rewritten if the batch is replayed),
-    so every hour is emitted once.
+    latest ``ingested_at`` seen.  An hour is due once its end lies more than 31
+    days before the clock: each batch emits the hours that became due with it to
+    ``root/hours`` (one folder per batch, rewritten if the batch is replayed), and
+    again those due hours that it still had rows for.  When the feed is worked
+    off, the hours that aren't due yet follow.  ``final_hours`` reads them all.
     """
     feed = rating_feed(spark, folder, file_glob, max_files_per_trigger)
     state = f"{root}/state"
@@ -156,18 +172,22 @@ def ratings_hourly_job(
     run_until_caught_up(writer, f"{root}/checkpoint")
     totals = _summed_hours(spark, state)
     if totals is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, n_ratings long, n_explicit long, n_null long")
+        return spark.createDataFrame([], HOURS_SCHEMA)
+    clock = _arrival_clock(spark, state)
+    if clock is not None:
+        rest = totals.where(F.col("window_start") >= _due_before(clock))
+        _emit_hours(spark, rest, root, 2 * list_complete_versions(spark, state)[-1] + 1)
     return totals
 
 
 def final_hours(spark: SparkSession, root: str) -> DataFrame:
-    """The hours the hourly job has emitted as final (committed batches only)."""
-    from ledgerloom.streaming.progress import list_complete_versions
-
+    """The hours that the hourly job has emitted, each with its latest counts (committed batches only)."""
     versions = list_complete_versions(spark, f"{root}/hours")
     if not versions:
-        return spark.createDataFrame([], "window_start timestamp_ntz, n_ratings long, n_explicit long, n_null long")
-    return spark.read.parquet(*[f"{root}/hours/v={v}" for v in versions])
+        return spark.createDataFrame([], HOURS_SCHEMA)
+    rows = spark.read.option("basePath", f"{root}/hours").parquet(*[f"{root}/hours/v={v}" for v in versions])
+    latest = rows.groupBy("window_start").agg(F.max(F.struct("v", "n_ratings", "n_explicit", "n_null")).alias("r"))
+    return latest.select("window_start", "r.n_ratings", "r.n_explicit", "r.n_null")
 
 
 def ratings_stream_hourly_counts(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import input_dir, normalise
+from conftest import duck, input_dir, normalise
 from ledgerloom.functions.dates import ntz_hour_start
 from ledgerloom.operators.cells import CellState
 from ledgerloom.plans.books import rating_histogram
@@ -23,6 +23,7 @@ from ledgerloom.streaming import histogram
 from ledgerloom.streaming import ratings as rstream
 from ledgerloom.streaming.histogram import last_processed_day, update_histogram
 from ledgerloom.streaming.progress import write_text
+from ledgerloom.streaming.sessions import RATINGS_STREAM_SESSIONS_SQL, sessions_job
 
 SMALL = "sf0.001"
 
@@ -77,7 +78,7 @@ def test_rating_streams_survive_restart(spark, scratch):
     # Hours written by the stream are final: each once, with its complete counts.
     emitted = normalise(rstream.final_hours(spark, root + "/h").collect())
     assert len({r[0] for r in emitted}) == len(emitted) > 0
-    assert set(emitted) <= set(normalise(want_hourly.collect()))
+    assert emitted == normalise(want_hourly.collect())
     assert normalise(dedup.collect()) == normalise(allr.distinct().collect())
     want_stats = allr.where("rating IS NOT NULL").groupBy(F.translate("isbn", '"', "").alias("isbn")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
@@ -161,6 +162,8 @@ def test_rating_streams_take_rows_in_any_order(spark, scratch):
         F.count(F.lit(1)), F.count_if(F.col("rating").between(1, 10)), F.count_if(F.col("rating").isNull())
     )
     assert normalise(hourly.collect()) == normalise(want_hourly.collect())
+    # Hours emitted before their last rows came are emitted again.
+    assert normalise(rstream.final_hours(spark, root + "/h").collect()) == normalise(want_hourly.collect())
     assert normalise(dedup.collect()) == normalise(allr.distinct().collect())
 
 
@@ -194,3 +197,28 @@ def test_tables_stored_as_folders(spark, scratch, job, table):
     from_folder = job(spark, scratch, f"{scratch}/run")
     assert normalise(from_folder.collect()) == normalise(job(spark, source).collect()) != []
     assert normalise(job(spark, scratch, f"{scratch}/run").collect()) == normalise(from_folder.collect())
+
+
+def test_sessions_join_when_a_late_rating_closes_the_gap(spark, scratch):
+    # Made-up ratings: two sessions in the first batch, joined by one row of the second.
+    feed = _local(scratch) + "/feed"
+    rows = [(1, "a", 5, "2005-01-01 10:00:00"), (1, "b", 0, "2005-01-03 09:00:00"), (1, "b", 3, "2005-01-04 09:00:00"),
+            (1, "c", None, "2005-01-02 09:59:59.999999"), (2, "c", 1, "2005-01-02 00:00:00")]
+    for rows in (rows[:3], rows[3:]):
+        table = spark.createDataFrame(rows, "user_id long, isbn string, rating int, at string")
+        table.selectExpr("user_id", "isbn", "rating", "cast(at AS timestamp_ntz) AS rated_at", "cast(at AS timestamp_ntz) AS ingested_at").coalesce(
+            1).write.mode("append").parquet(feed)
+        found = [tuple(map(str, r)) for r in sessions_job(spark, feed, f"{scratch}/run", compact_every=1).orderBy("user_id", "session_start").collect()]
+        if len(rows) == 3:
+            assert [r[3] for r in found] == ["1", "1", "1"]
+    assert found == [("1", "2005-01-01 10:00:00", "2005-01-03 09:00:00", "3", "1"), ("1", "2005-01-04 09:00:00", "2005-01-04 09:00:00", "1", "1"),
+                     ("2", "2005-01-02 00:00:00", "2005-01-02 00:00:00", "1", "1")]
+
+
+def test_sessions_in_any_order(spark, scratch):
+    src = os.path.join(input_dir("odd"), "ratings.parquet")
+    feed = _local(scratch) + "/feed"
+    _split_feed(src, feed, 3)
+    found = sessions_job(spark, feed, f"{scratch}/run", max_files_per_trigger=1, compact_every=1)
+    want = duck(input_dir("odd")).execute(RATINGS_STREAM_SESSIONS_SQL).fetchall()
+    assert normalise(found.collect()) == normalise(want)
