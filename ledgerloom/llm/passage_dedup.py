@@ -1,11 +1,9 @@
-"""Passages of many words that several documents share, by a sparse suffix array.
-
-Of all suffixes (texts from one word to the end) only those are retained that start at a
-minimiser: the 8-word sequence with the smallest hash within reach.  Content alone selects
-them, so documents that share a passage retain the same suffixes in it.  Retained suffixes
-are ordered by their first words, which brings equal beginnings together; those without an
-equal neighbour are done.  Around the others the match is extended left and right, by whole
-windows of the required length, and overlapping windows make up the longest passage.
+"""Passages of many words that several documents share, by hashes of word windows.
+
+A minimiser is the 8-word sequence with the smallest hash within reach, so documents that share a
+passage have the same minimisers in it.  Minimisers that occur once are done.  Around the others
+every window of the required length is hashed; windows that other documents have too are joined
+into the longest passages they cover.
 
 Minima and maxima per sequence are combined before each shuffle, and repeated windows meet
 their documents in a plain join, so a passage in a third of all documents needs no large task.
