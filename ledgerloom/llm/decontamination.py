@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.text import WordHashes, gram_hashes, signed, slices
+from ledgerloom.llm.text import WordHashes, gram_hashes, signed, slices, unused_name
 from ledgerloom.session import fresh_dir, stage
 
 WINDOW = 10
@@ -163,10 +163,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text")
     """``docs`` without the documents in which a window of an item occurs.
 
     Documents are told apart by a hash of their text, which alone decides, so ids may be
-    null or repeat.
+    null or repeat.  Null and empty texts stay; without items, or for an empty table, ``docs``
+    comes back as it is.  Other columns may have any name.
     """
+    key = unused_name(docs, "leak")
     text = F.xxhash64(F.col(text_col))
     found = find_items(docs.select(text.alias("key"), F.col(text_col).alias("text")), items, id_col="key")
-    leaks = stage(found.filter("n_hit > 0").select(F.col("key").alias("__text")).distinct(),
+    leaks = stage(found.filter("n_hit > 0").select(F.col("key").alias(key)).distinct(),
                   f"{fresh_dir(docs.sparkSession, 'decontamination')}/leaks")
-    return docs.join(leaks, text == F.col("__text"), "left_anti")
+    return docs.join(leaks, text == F.col(key), "left_anti")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.text import slices
+from ledgerloom.llm.text import slices, unused_name
 from ledgerloom.session import fresh_dir, stage
 
 EDITS = 2
@@ -288,7 +288,10 @@ def drop_repeated_lines(docs: DataFrame, copy_share: float = 0.85, edits: int =
     Only a document of which a single earlier one holds ``copy_share`` (in characters) is a
     copy, for removal as a document: it keeps the lines that its source keeps, so that the
     two stay alike.  Texts of one length that share 0.85 have a Jaccard similarity of about 0.75.
+    Null texts and rows without an id stay as they are; an empty table gives no rows.  Other
+    columns may have any name.
     """
+    own, gone = unused_name(docs, "repeated_in"), unused_name(docs, "repeated_lines")
     folder = fresh_dir(docs.sparkSession, "line_dedup")
     repeats = stage(_repeats(docs, folder, edits, min_characters, min_equal, id_col, text_col), f"{folder}/repeats")
     numbers = F.array_sort(F.collect_set("line_no"))
@@ -296,7 +299,7 @@ def drop_repeated_lines(docs: DataFrame, copy_share: float = 0.85, edits: int =
                .join(_copies(repeats, copy_share), "id", "left")
                .withColumn("numbers", F.when(F.col("origin.id") == F.col("source"), F.slice("numbers", 2, F.size("numbers")))
                            .otherwise(F.col("numbers")))
-               .groupBy(F.col("id").alias("__id")).agg(F.flatten(F.collect_list("numbers")).alias("__lines")))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__lines", i)), "\n")
-    joined = docs.join(dropped, F.col(id_col) == F.col("__id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("__lines").isNotNull(), kept).otherwise(F.col(text_col))).select(docs.columns)
+               .groupBy(F.col("id").alias(own)).agg(F.flatten(F.collect_list("numbers")).alias(gone)))
+    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    joined = docs.join(dropped, F.col(id_col) == F.col(own), "left")
+    return joined.withColumn(text_col, F.when(F.col(gone).isNotNull(), kept).otherwise(F.col(text_col))).select(docs.columns)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark.sql import DataFrame
 from tokenizers import pre_tokenizers
 
 # The split pattern shared by the byte-level vocabularies.
@@ -82,3 +83,11 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as the BIGINT column that Spark knows."""
     return pa.array(values.view(np.int64))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
