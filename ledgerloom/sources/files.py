@@ -153,7 +153,10 @@ def read_quoted(
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, value`` of every line in a folder written by ``write_text_files``."""
-    return spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path).select("file_name", "value")
+    schema = "file_name string, value string"
+    if "file_name" not in spark.read.text(path).columns:  # a folder without files
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("lineSep", "\n").text(path).select("file_name", "value")
 
 
 def fixed_width_fields(value, fields: Sequence[tuple[str, int, int]]) -> list:

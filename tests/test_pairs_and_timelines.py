@@ -32,7 +32,7 @@ def test_pairs_equal_plain_loops(spark, least, block):
     assert len(found) == len(set(found)) and set(found) == want
 
 
-@pytest.mark.parametrize("ahead,same", itertools.product([True, False], repeat=2))
+@pytest.mark.parametrize("ahead,same", list(itertools.product([True, False], repeat=2)))
 def test_nearest_values(spark, ahead, same):
     rnd = random.Random(ahead)
     rows = [(rnd.choice(["a", "b", None]), at, rnd.choice([None, at * 10])) for at in rnd.sample(range(-200, 200), 90)]
@@ -92,3 +92,5 @@ def test_text_files_keep_names_and_order(spark, scratch):
     for f, _, v in sorted(lines):
         want[f].append(v)
     assert back == want
+    write_text_files(spark.createDataFrame([], "file_name string, line_no long, value string"), f"{scratch}-none")
+    assert read_text_files(spark, f"{scratch}-none").collect() == []
