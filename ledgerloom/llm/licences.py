@@ -40,15 +40,6 @@ SENTENCES = {
                     "noninfringement",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v",
     "mpl-release": "licensed under the mozilla public license version 2.0",
-    "cc-by": "licensed under cc by 4.0",
-    "cc-by-sa": "licensed under cc by sa 4.0",
-    "cc-by-nc": "licensed under cc by nc 4.0",
-    "cc-by-long": "licensed under a creative commons attribution 4.0 international license",
-    "cc-by-sa-long": "licensed under a creative commons attribution sharealike 4.0 international license",
-    "cc-by-nc-long": "licensed under a creative commons attribution noncommercial 4.0 international license",
-    "cc-by-nd-long": "licensed under a creative commons attribution noderivatives 4.0 international license",
-    "cc-by-nc-sa-long": "licensed under a creative commons attribution noncommercial sharealike 4.0 international license",
-    "cc-by-nc-nd-long": "licensed under a creative commons attribution noncommercial noderivatives 4.0 international license",
     "gpl3-work": "licensed under the gnu general public license version 3",
     "gpl2-work": "licensed under the gnu general public license version 2",
     "gpl-free": "this program is free software",
@@ -85,6 +76,35 @@ SENTENCES = {
     "bsd-name": "neither the name of the copyright holder nor the names of its contributors may be used to "
                 "endorse or promote products derived from this software without specific prior written "
                 "permission",
+    "bsd-style": "use of this source code is governed by a bsd style license that can be found in the license file",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0-waiver": "to the extent possible under law has waived all copyright and related or neighboring rights to",
+    "cc0-deed": "the person who associated a work with this deed has dedicated the work to the public domain by waiving "
+                "all of his or her rights to the work worldwide under copyright law including all related and "
+                "neighboring rights to the extent allowed by law",
+    "cc0-release": "released under cc0 1.0",
+    "cc0-licensed": "licensed under cc0 1.0",
+    "boost-notice": "distributed under the boost software license version 1.0",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+                   "software and accompanying documentation covered by this license the software to use reproduce "
+                   "display distribute execute and transmit the software and to prepare derivative works of the "
+                   "software and to permit third parties to whom the software is furnished to do so all subject to "
+                   "the following",
+    "epl1-notice": "this program and the accompanying materials are made available under the terms of the eclipse "
+                   "public license v1.0",
+    "epl2-notice": "this program and the accompanying materials are made available under the terms of the eclipse "
+                   "public license 2.0",
+    "epl2-notice-v": "this program and the accompanying materials are made available under the terms of the eclipse "
+                     "public license v2.0",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial "
+                  "applications and to alter it and redistribute it freely subject to the following restrictions",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl21-title": "gnu lesser general public license version 2.1 february 1999",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "apache-title": "apache license version 2.0 january 2004 http www apache org licenses",
+    "mpl-title": "mozilla public license version 2.0",
     "reserved": "all rights reserved",
 }
 
@@ -112,35 +132,73 @@ RULES = [
     ("Apache-2.0", ["apache-long"]),
     ("MIT", ["mit-release"]),
     ("MIT", ["mit-licensed"]),
-    ("CC-BY-4.0", ["cc-by"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc"]),
-    ("CC-BY-4.0", ["cc-by-long"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-long"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-long"]),
-    ("CC-BY-ND-4.0", ["cc-by-nd-long"]),
-    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-long"]),
-    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-long"]),
     ("ISC", ["isc-grant"]),
     ("ISC", ["isc-release"]),
     ("MPL-2.0", ["mpl-terms"]),
     ("MPL-2.0", ["mpl-release"]),
     ("GPL-3.0-only", ["gpl3-work"]),
     ("GPL-2.0-only", ["gpl2-work"]),
+    ("BSD-style", ["bsd-style"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-deed"]),
+    ("CC0-1.0", ["cc0-release"]),
+    ("CC0-1.0", ["cc0-licensed"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("EPL-1.0", ["epl1-notice"]),
+    ("EPL-2.0", ["epl2-notice"]),
+    ("EPL-2.0", ["epl2-notice-v"]),
+    ("Zlib", ["zlib-grant"]),
+    # The text of a licence names no later versions.
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl21-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("MPL-2.0", ["mpl-title"]),
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
+
+def _add(licence: str, name: str, sentence: str) -> None:
+    SENTENCES[name] = sentence
+    RULES.append((licence, [name]))
+
+
+# Creative Commons licences by their short and long names.
+for _kind, _long in {
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial",
+    "by-nd": "attribution noderivatives", "by-nc-sa": "attribution noncommercial sharealike",
+    "by-nc-nd": "attribution noncommercial noderivatives",
+}.items():
+    for _version, _area in {"2.0": "generic", "2.5": "generic", "3.0": "unported", "4.0": "international"}.items():
+        _licence, _name = f"CC-{_kind.upper()}-{_version}", f"cc-{_kind}-{_version}"
+        _add(_licence, _name, f"licensed under cc {_kind.replace('-', ' ')} {_version}")
+        _add(_licence, f"{_name}-long", f"licensed under a creative commons {_long} {_version} {_area} license")
+        _add(_licence, f"{_name}-plain", f"licensed under a creative commons {_long} {_version} license")
+
+# "SPDX-License-Identifier:" tags of all these licences.
+for _licence in sorted({licence for licence, _ in RULES} - {"All-Rights-Reserved", "BSD-style"}):
+    _add(_licence, f"spdx-{_licence.lower()}", f"spdx license identifier {_licence.lower().replace('-', ' ')}")
+
 # Every known sentence holds one of these words.
-MARKS = ["licens", "permi", "warrant", "redistribut", "rights", "free"]
+MARKS = ["licens", "permi", "warrant", "redistribut", "rights", "free", "cc0"]
 
 
 # A sentence ends after . ; : ! ? and white space, at a blank line, and at the end of a line
 # that doesn't run on (one that ends in neither a letter, a digit, a comma nor a bracket).
-_ENDS = r"""(?<=[.;:!?])\s+|\n\s*\n|(?<=[^\p{L}\p{N}\s,()"'-])[ \t]*\n"""
+# An SPDX tag is a sentence of its own.
+_ENDS = (r"""(?<=[.;:!?])(?<!(?i:spdx-license-identifier):)\s+|\n\s*\n|(?<=[^\p{L}\p{N}\s,()"'-])[ \t]*\n"""
+         r"""|\n(?=[^\p{L}\p{N}\n]{0,8}(?i:spdx-license-identifier):)"""
+         r"""|\n(?<=(?i:spdx-license-identifier):[ \t]{0,3}[\w.-]{1,40}\s{1,3})""")
 
 
-# What a notice is about, before "licensed under", and where it sends the reader.
-_ASIDE = r"^(?:this|the) [\p{L}\p{N}]+ is (?=(?:licensed|released) under )|(?<=license) see the .{1,30} for details$"
+# What a notice is about, before "licensed under", who waives rights to what, and where it sends the reader.
+_ASIDE = (r"^(?:this|the) [\p{L}\p{N}]+ is (?=(?:licensed|released) under )|(?<=license) see the .{1,30} for details$"
+          r"|(?<=^to the extent possible under law) .{1,100}(?= has waived all )|(?<= or neighboring rights to) .+$"
+          r"|(?<=eclipse public license v?[12]\.0) which .+$")
 
 
 def _normal(sentence):

@@ -31,7 +31,7 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> D
 
     A vector takes no part if it or its id is null, or a component is null or not finite.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     v = F.col(vector_col)
     return (vectors.filter(F.col(id_col).isNotNull() & v.isNotNull() & F.forall(v, finite))
             .select(F.col(id_col).cast("long").alias("id"),

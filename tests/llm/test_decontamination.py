@@ -29,7 +29,7 @@ def brute(docs, items):
 def test_equals_brute_force(spark):
     # Random words made up for the test; some items and documents share passages.
     draw = random.Random(5)
-    say = lambda n: " ".join(draw.choices(["Ab", "cd-", "é", "42", "X", "yz.", "word", "over"], k=n))
+    say = lambda n: " ".join(draw.choices(["Ab", "cd-", "é", "42", "X", "yz.", "word", "over"], k=n))
     items = [(i, say(draw.choice([1, 3, 4, 5, 7, 9, 10, 11, 30, 60]))) for i in range(40)]
     items += [(40, None), (41, ""), (42, "..."), (None, "lost item"), (43, items[9][1]), (9, items[8][1])]
     docs = [(i, say(draw.randint(0, 80)) + " " + (items[i % 40][1] if i % 3 else "") + "," + say(5)) for i in range(120)]

@@ -30,7 +30,7 @@ def brute(rows):
 def made_up(seed):
     # Random texts, a template filled in differently, a chain of edits and copies, for the test.
     draw = random.Random(seed)
-    say = lambda n: [draw.choice("abcdefghij") + str(draw.randint(0, 30)) for _ in range(n)]
+    say = lambda n: [draw.choice("abcdefghij") + str(draw.randint(0, 30)) for _ in range(n)]
     texts = [say(draw.randint(0, 60)) for _ in range(40)]
     template = say(60)
     texts += [say(draw.randint(1, 14)) + template + say(draw.randint(0, 8)) for _ in range(50)]

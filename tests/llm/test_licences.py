@@ -91,3 +91,44 @@ def test_unshortened_notices(spark):
     rows = [*texts.items(), ("file", "This project is licensed under the MIT License - see the LICENSE.md file for details.")]
     found = licences.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert {r["doc_id"]: r["licences"] for r in found} == {**{n: [n] for n in texts}, "file": ["MIT"]}
+
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented."""
+EPL = """This program and the accompanying materials
+are made available under the terms of the Eclipse Public License v1.0
+which accompanies this distribution, and is available at
+http://www.eclipse.org/legal/epl-v10.html"""
+GPL_TEXT = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+
+
+def test_short_notices_and_tags(spark):
+    # Names of people and works are made up for the test.
+    rows = {
+        "// Copyright 2020 Somebody\n// SPDX-License-Identifier: Apache-2.0\nint main() {}": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */\n#include <a.h>": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "The SPDX-License-Identifier: tag names a licence.": None,
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.": ["Unlicense"],
+        "To the extent possible under law, Ann Other has waived all copyright and related or neighboring rights to "
+        "Some Work. This work is published from: Norway.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Text licensed under CC BY-SA 3.0.": None,
+        "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)": ["BSL-1.0"],
+        "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.": ["BSD-style"],
+        EPL: ["EPL-1.0"], ZLIB: ["Zlib"], GPL_TEXT: ["GPL-3.0-only"],
+    }
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan(table).collect()}
+    assert found == {i: names for i, names in enumerate(rows.values()) if names}

@@ -29,7 +29,7 @@ def brute(rows, size):
 def test_equals_brute_force(spark):
     # Random words made up for the test, with shared passages of 9 to 40 words.
     draw = random.Random(4)
-    say = lambda n: " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    say = lambda n: " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
     shared = [say(n) for n in (9, 19, 20, 21, 25, 40)]
     rows = [(i, " ".join([say(draw.randint(0, 30)), draw.choice(shared), say(draw.randint(0, 9)), draw.choice(shared).upper()]))
             for i in range(60)]

@@ -8,7 +8,7 @@ import corpus_pipeline
 def test_stages(spark, scratch):
     # Prose, copies, a leaked passage and odd rows, made up for the test.
     draw = random.Random(6)
-    say = lambda n: " ".join("".join(draw.choices("etaoinsrhl", k=draw.randint(2, 8))) for _ in range(n)) + "."
+    say = lambda n: " ".join("".join(draw.choices("etaoinsrhl", k=draw.randint(2, 8))) for _ in range(n)) + "."
     item, footer = say(30), say(12)
     rows = [(i, f"{say(40)}\n{say(60)}\n{footer}") for i in range(40)]
     rows += [(50, rows[3][1]), (51, rows[4][1] + " more"), (52, f"{say(30)} {item} {say(20)}")]

@@ -11,7 +11,7 @@ from ledgerloom.llm import quality
 def made_up(n, seed):
     # Plain prose and junk (shouting, symbols, repeats), made up for the test.
     draw = random.Random(seed)
-    word = lambda: "".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9)))
+    word = lambda: "".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9)))
     rows = []
     for i in range(n):
         words = [word() for _ in range(draw.randint(20, 600))]
