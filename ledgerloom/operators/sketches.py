@@ -1,9 +1,9 @@
 """Approximate answers with bounded memory: distinct counts, quantiles, heavy hitters.
 
-* Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``).  A
-  sketch holds exact coupons while it is small (list mode), so groups with few
-  distinct values come out exact; large groups cost a few KB per group and
-  merge across partitions without shuffling the values.
+* Distinct counts use Apache DataSketches.  Per key it is a theta sketch, which holds
+  the 64-bit hashes themselves until it is full: groups of up to 4,096 distinct values
+  come out exact, larger ones cost some 32 KB.  One count over a whole table takes an HLL
+  sketch.  Both merge across partitions without shuffling the values.
 * Quantiles use ``percentile_approx`` (a mergeable Greenwald-Khanna summary);
   the answer is always one of the input values.
 * Heavy hitters are counted with the partial aggregation of a frequency table,
@@ -24,10 +24,10 @@ from ledgerloom.session import fresh_dir, stage
 def approx_distinct_per_key(
     df: DataFrame, keys: Sequence[str], value: str, out: str, count_col: str, lg_k: int = 12
 ) -> DataFrame:
-    """Per key: exact row count and an HLL estimate of distinct ``value`` (never above the count)."""
+    """Per key: exact row count and an estimate of distinct ``value``, exact up to 2 ** ``lg_k`` (never above the count)."""
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_col),
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_k)).alias("_est"),
     )
     return agg.select(
         *keys, count_col,

@@ -243,7 +243,7 @@ def profile_at_company_change(spark: SparkSession, input_dir: str, span: int = H
         *(F.max(F.when(F.col("qualifier") == q, version)).alias(f"new_{q}") for q in ("company", "city", "degree")))
     known = nearest(moments, ["row_key"], "seq", {q: F.col(f"new_{q}") for q in ("city", "degree")}, span)
     known = nearest(known.where("new_company IS NOT NULL"), ["row_key"], "seq", {"previous": F.col("new_company")}, span, same=False)
-    alive = lambda q, at: F.when(F.coalesce(F.col(f"{q}.valid_to") > at, F.lit(True)), F.col(f"{q}.value"))
+    alive = lambda q, at: F.when(F.coalesce(F.col(f"{q}.valid_to") > at, F.lit(True)), F.col(f"{q}.value"))
     seq = F.col("seq")
     return known.select("row_key", "seq", F.col("new_company.value").alias("company"), alive("city", seq).alias("city"),
                         alive("degree", seq).alias("degree"), alive("previous", seq - 1).alias("previous_company"))

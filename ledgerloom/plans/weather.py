@@ -302,7 +302,7 @@ def hot_spell_spread(spark: SparkSession, input_dir: str) -> DataFrame:
              .groupBy("day").agg(F.collect_list(F.struct("before", "n")).alias("begun")))
     by_day = stage(hot.join(begun, "day", "left"), f"{out}/days")
     later = F.when(F.col("day") > F.col("first_day"), F.col("begun"))
-    total = lambda rows: F.coalesce(F.aggregate(rows, F.lit(0).cast("long"), lambda x, r: x + r["n"]), F.lit(0).cast("long"))
+    total = lambda rows: F.coalesce(F.aggregate(rows, F.lit(0).cast("long"), lambda x, r: x + r["n"]), F.lit(0).cast("long"))
     new = F.filter(later, lambda r: r["before"].isNull() | (r["before"] < F.col("first_day")))
     first = F.when(F.col("day") == F.col("first_day"), F.col("n_hot") - 1).otherwise(F.lit(0))
     spread = (spells.select("first_day", "last_day").distinct().select("first_day", "last_day", day).join(by_day, "day")
