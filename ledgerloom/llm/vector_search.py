@@ -17,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 65_536
+CELLS_PER_BLOCK = 1 << 22  # 32 MB
 QUERIES_PER_BLOCK = 512
 ROW_STEP = 8
 QUERY_STEP = 8
@@ -41,11 +43,11 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> D
 def packed(rows: DataFrame, per_block: int) -> DataFrame:
     """Blocks of up to ``per_block`` vectors: ``ids``, ``width`` and ``matrix`` as raw int64.
 
+    Wide vectors make blocks of fewer rows: a matrix has ``CELLS_PER_BLOCK`` numbers at most.
     Shorter vectors are filled up with zeros, which add nothing to a product.
     """
 
-    def pack(ids: list[int], rows: list[list[int]]) -> pa.RecordBatch:
-        width = max(map(len, rows))
+    def pack(ids: list[int], rows: list[np.ndarray], width: int) -> pa.RecordBatch:
         matrix = np.zeros((len(rows), width), np.int64)
         for i, row in enumerate(rows):
             matrix[i, : len(row)] = row
@@ -54,15 +56,19 @@ def packed(rows: DataFrame, per_block: int) -> DataFrame:
              pa.array([matrix.tobytes()])], names=["ids", "width", "matrix"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = [], []
+        ids, vectors, width = [], [], 0
         for batch in batches:
-            ids += batch.column(0).to_pylist()
-            vectors += batch.column(1).to_pylist()
-            while len(ids) >= per_block:
-                yield pack(ids[:per_block], vectors[:per_block])
-                ids, vectors = ids[per_block:], vectors[per_block:]
+            column = batch.column(1)
+            ends = np.cumsum(pc.list_value_length(column).to_numpy())
+            for i, row in zip(batch.column(0).to_pylist(), np.split(column.flatten().to_numpy(), ends[:-1])):
+                if ids and (len(ids) == per_block or (len(ids) + 1) * max(width, len(row)) > CELLS_PER_BLOCK):
+                    yield pack(ids, vectors, width)
+                    ids, vectors, width = [], [], 0
+                ids.append(i)
+                vectors.append(row)
+                width = max(width, len(row))
         if ids:
-            yield pack(ids, vectors)
+            yield pack(ids, vectors, width)
 
     return rows.mapInArrow(run, "ids binary, width int, matrix binary")
 
@@ -196,7 +202,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "vec_
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  names=["query_id", "id", "score"])
 
-    # Blocks, not rows, meet here: one pair per 512 queries and 65,536 candidates.
+    # Blocks, not rows, meet here: one pair per 512 queries and 65,536 candidates (fewer if they are wide).
     found = blocks.crossJoin(asked).mapInArrow(search, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

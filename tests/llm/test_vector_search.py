@@ -36,3 +36,17 @@ def test_equals_brute_force(spark, monkeypatch, size, blocks):
     found = vector_search.top_k(table.filter("vec_id % 20 = 0 or vec_id = 13"), table, k=5).collect()
     assert {tuple(r) for r in found} == brute(rows, lambda i: i % 20 == 0 or i == 13, 5)
     assert len(found) == len(set(found))
+
+
+def test_wide_vectors_make_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELLS_PER_BLOCK", 1000)
+    random = np.random.default_rng(3)
+    # One vector is wider than a whole block may be.
+    rows = [(i, random.normal(0, 0.2, 1500 if i == 7 else 300).astype(np.float32).tolist()) for i in range(40)] + [(90, [])]
+    table = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    blocks = vector_search.packed(vector_search.quantised(table.coalesce(1), "vec_id", "embedding", 256), 65_536).collect()
+    assert max(len(b["ids"]) // 8 for b in blocks) == 3 and sum(len(b["ids"]) // 8 for b in blocks) == 41
+    found = vector_search.top_k(table.filter("vec_id = 20"), table, k=3).collect()
+    floor = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in rows}
+    product = {i: int(v[:300] @ floor[20][: len(v)]) for i, v in floor.items() if i != 20}
+    assert [(r["vec_id"], r["score"]) for r in found] == sorted(product.items(), key=lambda p: (-p[1], p[0]))[:3]
