@@ -61,20 +61,21 @@ def _sizes_and_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches, 8 << 20):
-            keys, sizes, texts, used = [], [], batch.column(1).to_pylist(), [np.zeros(0, np.uint64)]
+        for batch in slices(batches, 2 << 20):
+            keys, sizes, texts = [], [], batch.column(1).to_pylist()
             for shingles in shingle_sets(texts, hashes):
-                used.append(shingles & np.uint64(COUNTERS - 1))
+                # The shingles of one text are distinct, but may share a counter.
+                np.add.at(counts, (shingles & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
                 keys.append(_key(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
-            counts += np.bincount(np.concatenate(used).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()), pa.array(map(_content, texts), pa.int64()),
                  pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names=names)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), id_type), *[pa.nulls(len(used), pa.int64())] * 2, pa.array(counts[used]),
-             pa.array(used, pa.int32())], names=names)
+        for at in range(0, COUNTERS, 1 << 16):
+            used = at + np.flatnonzero(counts[at : at + (1 << 16)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(used), id_type), *[pa.nulls(len(used), pa.int64())] * 2, pa.array(counts[used]),
+                 pa.array(used, pa.int32())], names=names)
 
     names = ["id", "key", "content", "n", "counter"]
     id_type = docs.limit(0).select("id").toArrow().schema.field("id").type

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 PASSAGE_BYTES = 1024
 LAGS = 8
-CHUNK = 1 << 20  # a multiple of PASSAGE_BYTES
+CHUNK = 1 << 18  # a multiple of PASSAGE_BYTES
 
 # Kinds of bytes whose shares and successions describe a passage.
 _KINDS = [b" ", b"\n\r\t", b"aeiouy", b"bcdfghjklmnpqrstvwxz", b"AEIOUY", b"BCDFGHJKLMNPQRSTVWXZ",

@@ -35,12 +35,14 @@ def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             step = max(1, int(batch.num_rows * size / max(size, batch.nbytes)))
             for at in range(0, batch.num_rows, step):
                 yield batch.slice(at, step)
+    # Workers live on after a task; what it no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` distinct words."""
 
-    limit = 400_000
+    limit = 200_000
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh64_intdigest(word)
