@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgerloom.llm.text import slices, split_pieces
 from ledgerloom.llm.token_counts import byte_characters
 
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,14 +70,28 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
+def decode_lists(ids: pa.ListArray, ranks_file: str) -> pa.Array:
+    """The bytes that each list of token ids stands for."""
+    table = load_decoder(ranks_file)
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+    return pa.array([b"".join(map(table.__getitem__, values[a:b].tolist())) if v else None
+                     for a, b, v in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
+
+
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
-           offsets: bool = False) -> DataFrame:
+           offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Token ids of each text: one row per input row with ``id_col`` and ``ids``.
 
     ``offsets`` adds ``starts`` and ``ends``, the characters that each token covers; tokens
-    that share the bytes of one character all cover it.  Null and empty texts have an empty
-    list; ids may be null or repeat; other columns are ignored.  Strings that look like
-    special tokens are ordinary text.  ``ranks_file`` must be readable on every machine.
+    that share the bytes of one character all cover it.  ``decoded`` adds the columns of
+    ``decode``, made from the ids in the same Python worker instead of a second one.  Null
+    and empty texts have an empty list; ids may be null or repeat; other columns are ignored.
+    Strings that look like special tokens are ordinary text.  ``ranks_file`` must be readable
+    on every machine.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +122,20 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
                         at += len(p)
                     spans.append(np.array(rows, np.int32).reshape(-1, 2))
                 columns += [_list_array([s[:, k] for s in spans]) for k in (0, 1)]
+            if decoded:
+                columns.append(decode_lists(columns[1], ranks_file))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["id", "ids", "starts", "ends"][: 4 if offsets else 2]
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = ", ".join([f"id {id_type}", *(f"{n} array<int>" for n in names[1:])])
+    types = {"ids": "array<int>"}
+    if offsets:
+        types |= {"starts": "array<int>", "ends": "array<int>"}
+    if decoded:
+        types["decoded"] = "binary"
+    names = ["id", *types]
+    schema = ", ".join([f"id {docs.schema[id_col].dataType.simpleString()}", *(f"{n} {t}" for n, t in types.items())])
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+    if decoded:
+        out = out.withColumn("decoded_text", _as_text(F.col("decoded")))
     return out.withColumnRenamed("id", id_col)
 
 
@@ -125,12 +147,8 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFra
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = load_decoder(ranks_file)
         for ids in batches:
-            values, ends, valid = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist(), ids.is_valid().to_pylist()
-            yield pa.array([b"".join(map(table.__getitem__, values[a:b].tolist())) if v else None
-                            for a, b, v in zip(ends, ends[1:], valid)], pa.binary())
+            yield decode_lists(ids, ranks_file)
 
     as_bytes = F.arrow_udf(run, "binary")
-    return encoded.withColumn("decoded", as_bytes(F.col(ids_col))).withColumn(
-        "decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return encoded.withColumn("decoded", as_bytes(F.col(ids_col))).withColumn("decoded_text", _as_text(F.col("decoded")))

@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode(table(spark, folder, "documents"), ranks, decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

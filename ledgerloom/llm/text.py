@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import pre_tokenizers
 
 # The split pattern shared by the byte-level vocabularies.
@@ -28,6 +28,15 @@ def split_pieces(text: str) -> list[str]:
     return _pieces(text)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand Python at most ``rows`` rows at a time.
+
+    Spark and the Python worker both hold a batch whole, and 10,000 long documents (Spark's
+    own setting) take many times their memory.  Applies to all later work of the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``size`` bytes (one row at least)."""
     for batch in batches:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import byte_bpe, text, token_counts
@@ -42,6 +43,9 @@ def test_ids_equal_the_library_and_decode_exactly(docs):
     library = tiktoken.Encoding("own", pat_str=text.PIECE_PATTERN,
                                 mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
     rows = byte_bpe.decode(byte_bpe.encode(docs, RANKS, offsets=True), RANKS).collect()
+    at_once = byte_bpe.encode(docs, RANKS, decoded=True).select("doc_id", "ids", "decoded", "decoded_text")
+    assert {r[0]: r for r in at_once.collect()} == {r[0]: r for r in (
+        Row(doc_id=r["doc_id"], ids=r["ids"], decoded=r["decoded"], decoded_text=r["decoded_text"]) for r in rows)}
     texts = odd_texts()
     assert len(rows) == len(texts)
     for r in rows:
