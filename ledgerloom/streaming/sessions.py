@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ntz_micros
-from ledgerloom.session import fresh_dir
+from ledgerloom.session import fresh_dir, spread
 from ledgerloom.streaming.progress import base_and_deltas, list_complete_versions, mark_complete, table_feed
 from ledgerloom.streaming.ratings import rating_feed, run_until_caught_up
 
@@ -21,7 +21,8 @@ SESSION_COLUMNS = ["user_id", "session_start", "session_end", "n_ratings", "n_ex
 
 def reader_days(ratings: DataFrame) -> DataFrame:
     """One row per reader and day of rating: first and last time, and counts."""
-    return ratings.groupBy("user_id", F.to_date("rated_at").alias("day")).agg(
+    dated = ratings.select("user_id", F.to_date("rated_at").alias("day"), "rated_at", "rating")
+    return spread(dated, ratings.count(), "user_id", "day").groupBy("user_id", "day").agg(
         F.min("rated_at").alias("first"), F.max("rated_at").alias("last"), F.count(F.lit(1)).alias("n_ratings"),
         F.count_if(F.col("rating").between(1, 10)).alias("n_explicit"))
 
@@ -58,12 +59,15 @@ def commit_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     state, path = f"{root}/days", f"{root}/days/v={batch_id}"
     days, older = reader_days(batch), _days(spark, state, batch_id)
     fold = older is not None and len(base_and_deltas(spark, state, batch_id)[1]) >= compact_every
-    (merged_days(older.unionByName(days)) if fold else days).write.mode("overwrite").parquet(path)
+    if fold:
+        days = merged_days(spread(older.unionByName(days), older.count() + batch.count(), "user_id", "day"))
+    days.write.mode("overwrite").parquet(path)
     mark_complete(spark, path, base=fold)
     known = _days(spark, state, batch_id + 1)
-    touched = known.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+    # Hashed, the readers are what a task keeps in memory, not the days to be sorted.
+    touched = known.join(batch.select("user_id").distinct().hint("shuffle_hash"), "user_id", "left_semi")
     out = f"{root}/sessions/v={batch_id}"
-    sessions(merged_days(touched)).write.mode("overwrite").parquet(out)
+    sessions(merged_days(spread(touched, known.count(), "user_id"))).write.mode("overwrite").parquet(out)
     mark_complete(spark, out)
 
 
@@ -80,7 +84,7 @@ def sessions_job(spark: SparkSession, folder: str, root: str, file_glob: str = "
     if not versions:
         return spark.createDataFrame([], "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, n_ratings long, n_explicit long")
     rows = spark.read.option("basePath", f"{root}/sessions").parquet(*[f"{root}/sessions/v={v}" for v in versions])
-    newest = rows.groupBy("user_id").agg(F.max("v").alias("v"))
+    newest = rows.groupBy("user_id").agg(F.max("v").alias("v")).hint("shuffle_hash")
     return rows.join(newest, ["user_id", "v"], "left_semi").select(SESSION_COLUMNS)
 
 
