@@ -2,7 +2,7 @@
 
 The reason is computed once per row as the first failing check; rows with no
 failing check are accepted.  ``publish_split`` writes both outcomes in one pass
-over the input (a single write partitioned by outcome) and reads them back, so
+over the input (a single write) and reads them back by their reason, so
 the input is scanned and parsed once however many outputs are wanted.
 """
 
@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -27,23 +26,22 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 def publish_split(
     spark: SparkSession, tagged: DataFrame, reason_col: str, path: str
 ) -> tuple[DataFrame, DataFrame, dict]:
-    """Write ``tagged`` once, partitioned into accepted and rejected rows.
+    """Write ``tagged`` once and split it into accepted and rejected rows.
 
     Returns the accepted rows (without the reason), the rejected rows (with it)
     and the counts ``read``, ``accepted``, ``rejected`` observed during the write.
     """
     obs = Observation("split_counts")
-    staged = tagged.withColumn("_outcome", F.when(F.col(reason_col).isNull(), "accepted").otherwise("rejected"))
-    staged = staged.observe(
+    staged = tagged.observe(
         obs,
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col(reason_col).isNull()).alias("accepted"),
         F.count_if(F.col(reason_col).isNotNull()).alias("rejected"),
     )
-    staged.write.mode("errorifexists").partitionBy("_outcome").parquet(path)
+    # Not partitioned by outcome: Spark would sort all rows of a task for that.
+    staged.write.mode("errorifexists").parquet(path)
     counts = dict(obs.get)
-    schema = T.StructType(tagged.schema.fields + [T.StructField("_outcome", T.StringType())])
-    back = spark.read.schema(schema).parquet(path)
-    accepted = back.where(F.col("_outcome") == "accepted").drop("_outcome", reason_col)
-    rejected = back.where(F.col("_outcome") == "rejected").drop("_outcome")
+    back = spark.read.schema(tagged.schema).parquet(path)
+    accepted = back.where(F.col(reason_col).isNull()).drop(reason_col)
+    rejected = back.where(F.col(reason_col).isNotNull())
     return accepted, rejected, counts

@@ -24,7 +24,7 @@ from ledgerloom.operators.aggregates import average_histogram, histogram_quantil
 from ledgerloom.operators.quarantine import first_failure
 from ledgerloom.operators.ranking import best_per_group, top_n
 from ledgerloom.operators.sketches import approx_distinct_per_key, heavy_hitters
-from ledgerloom.session import fresh_dir, read_input, stage
+from ledgerloom.session import fresh_dir, read_input, spread, stage
 from ledgerloom.sources.sinks import read_delimited_folder, write_delimited
 from ledgerloom.sources.tables import load_table
 
@@ -359,8 +359,9 @@ def tag_ratings(ratings: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` holds every catalogue ISBN once.  It should be a written table, not an
     aggregate: only then are the ratings of a popular book split over several tasks.
+    A task holds its part of the catalogue in memory and none of the ratings.
     """
-    keys = known.select(F.col("isbn").alias("_known"))
+    keys = known.select(F.col("isbn").alias("_known")).hint("shuffle_hash")
     cleaned = ratings.withColumn("raw_isbn", F.col("isbn")).withColumn("isbn", strip_quotes("isbn"))
     joined = cleaned.join(keys, cleaned["isbn"] == keys["_known"], "left")
     reason = first_failure([
@@ -390,7 +391,9 @@ def ratings_clean_load(
     tagged = tag_ratings(_ratings(spark, input_dir), known)
     valid, rejected, counts = publish_split(spark, tagged, "reason", f"{out}/staged")
     written = Observation("ratings_written")
-    load_table(valid.drop("raw_isbn").dropDuplicates().observe(written, F.count(F.lit(1)).alias("n")), table, mode="overwrite")
+    valid = valid.drop("raw_isbn")
+    once = spread(valid, counts["accepted"], *valid.columns).dropDuplicates()
+    load_table(once.observe(written, F.count(F.lit(1)).alias("n")), table, mode="overwrite")
     load_table(rejected, quarantine_table, mode="overwrite")
     published = spark.table(table)
     n_valid = written.get["n"]

@@ -45,3 +45,11 @@ def test_ratings_of_one_book(spark, scratch, low_thresholds):
         "id AS user_id", "if(id % 3 = 0, cast(id % 50 as string), '100') AS isbn", "5 AS rating"), f"{scratch}/ratings")
     known = stage(spark.range(101).selectExpr("cast(id AS string) AS isbn"), f"{scratch}/known")
     assert _splits(books.tag_ratings(ratings, known))
+
+
+def test_ratings_are_not_sorted_to_find_their_books(spark, scratch, low_thresholds):
+    ratings = stage(spark.range(1_000).selectExpr("id AS user_id", "cast(id % 50 AS string) AS isbn", "5 AS rating"), f"{scratch}/ratings")
+    known = stage(spark.range(40).selectExpr("cast(id AS string) AS isbn"), f"{scratch}/known")
+    tagged = books.tag_ratings(ratings, known)
+    assert tagged.where("reason IS NULL").count() == 800
+    assert "Sort" not in tagged._jdf.queryExecution().executedPlan().toString()
