@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from ledgerloom.llm import passage_dedup
+from ledgerloom.llm.text import WordHashes
 
 
 def brute(rows, size):
@@ -38,3 +41,21 @@ def test_equals_brute_force(spark):
     found = passage_dedup.repeated_passages(table, min_words=20).collect()
     assert sorted(map(tuple, found), key=str) == brute(rows, 20)
     assert passage_dedup.repeated_passages(table.limit(0)).count() == 0
+
+
+def test_texts_hashed_together_equal_single_texts():
+    # Odd white space, letters and bytes, made up for the test.
+    texts = [b"  Two words\t", None, b"", b" \n ", b"a\x0bb\x0cC\rd\x1ce", "É\u00a0x É".encode(), b"\xff\xfe words", b"two"]
+    for column in (pa.array(texts, pa.binary()), pa.array([b"cut off", *texts], pa.large_binary())[1:]):
+        hashes, owner = WordHashes.of_texts(column)
+        single = [(i, h) for i, t in enumerate(texts) for h in WordHashes().of((t or b"").lower().split()).tolist()]
+        assert list(zip(owner.tolist(), hashes.tolist(), strict=True)) == single
+
+
+def test_windows_end_with_their_text(spark):
+    # The middle of the first text, made up for the test, also comes about where two other texts meet.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:30])), (3, " ".join(words[30:])), (4, None), (5, " ".join(words[5:30]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = passage_dedup.repeated_passages(table, min_words=20).collect()
+    assert sorted(map(tuple, found)) == brute(rows, 20)
