cells_history: move each change between tasks once

Symptom: the history of 200,875 changes shuffled 52 MB and took 1333 CPU seconds per GB.
Evidence: every look-up of the next change read its input twice, so the log was read four times and went through up to 20 exchanges, only so that a row with very many changes never had to be sorted in one task.
Fix: rows are counted first. Those with at most 50,000 changes are dealt out by row key once, 250,000 changes to a task, and grouped and looked up there; only longer ones are still cut into stretches of time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 523 -> 302 s, shuffle 0.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 110 -> 126 MB; at 6 GB of input CPU 1062 -> 571 s, shuffle 3.51 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 126 MB; with hot keys, at 1 GB of input CPU 468 -> 320 s, shuffle 0.55 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 110 -> 122 MB.

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.timeline import nearest
+from ledgerloom.operators.timeline import by_length, nearest
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 FAMILY_KEY = ["row_key", "family"]
@@ -143,16 +143,21 @@ def cell_history(changes: DataFrame, families: Sequence[str], span: int = HISTOR
     (``put`` or ``delete``).  The cells live at any ``seq`` are the rows with ``valid_from`` at or
     before it and ``valid_to`` NULL or after it.  Of several puts at one ``seq`` the greatest value
     counts; a version deleted at its own ``seq`` never lived.
+
+    A task takes all changes of a row, unless there are very many: those are cut into stretches of ``span``.
     """
-    declared = changes.where(F.col("family").isin(list(families)))
-    op = F.col("op")
-    whole = declared.where(op == "delete_family").select(
-        "row_key", "family", F.lit(None).cast("string").alias("qualifier"), "seq", F.lit(True).alias("whole")).distinct()
-    own = declared.where(op.isin("put", "delete_cell")).groupBy(*CELL_KEY, "seq").agg(
+    short, long = by_length(changes.where(F.col("family").isin(list(families))), ["row_key"])
+    return _versions(short, None).unionByName(_versions(long, span))
+
+
+def _versions(declared: DataFrame, span: int | None) -> DataFrame:
+    """``cell_history`` of changes to declared families, looked up within stretches of ``span``."""
+    op, whole = F.col("op"), F.col("op") == "delete_family"
+    events = declared.where(op.isin("put", "delete_cell", "delete_family")).groupBy(
+        *FAMILY_KEY, F.when(~whole, F.col("qualifier")).alias("qualifier"), "seq", whole.alias("whole")).agg(
         F.max(F.when(op == "put", F.struct("value"))).alias("put"), F.max(op == "delete_cell").alias("cleared"))
-    events = nearest(own.unionByName(whole, allowMissingColumns=True), FAMILY_KEY, "seq",
-                     {"family_end": F.when(F.col("whole"), F.col("seq"))}, span, ahead=True)
-    events = nearest(events.where("whole IS NULL"), CELL_KEY, "seq",
+    events = nearest(events, FAMILY_KEY, "seq", {"family_end": F.when(F.col("whole"), F.col("seq"))}, span, ahead=True)
+    events = nearest(events.where("NOT whole"), CELL_KEY, "seq",
                      {"next": F.col("seq"), "next_cleared": F.when(F.col("cleared"), F.col("seq"))}, span, ahead=True, same=False)
     end = F.least("next", "family_end")
     ended_by = F.when(F.coalesce((end == F.col("next_cleared")) | (end == F.col("family_end")), F.lit(False)), "delete").otherwise("put")

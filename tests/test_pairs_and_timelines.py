@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.isbn import isbn13
+from ledgerloom.operators import timeline
 from ledgerloom.operators.cells import cell_history, live_cells
 from ledgerloom.operators.pairs import owned_together
 from ledgerloom.operators.timeline import nearest
@@ -32,17 +33,37 @@ def test_pairs_equal_plain_loops(spark, least, block):
     assert len(found) == len(set(found)) and set(found) == want
 
 
-@pytest.mark.parametrize("ahead,same", list(itertools.product([True, False], repeat=2)))
-def test_nearest_values(spark, ahead, same):
+@pytest.mark.parametrize("ahead,same,span", list(itertools.product([True, False], [True, False], [25, None])))
+def test_nearest_values(spark, ahead, same, span):
     rnd = random.Random(ahead)
     rows = [(rnd.choice(["a", "b", None]), at, rnd.choice([None, at * 10])) for at in rnd.sample(range(-200, 200), 90)]
     df = spark.createDataFrame(rows, "k string, at long, v long")
-    for k, at, _, near in nearest(df, ["k"], "at", {"near": F.col("v")}, 25, ahead, same).collect():
+    for k, at, _, near in nearest(df, ["k"], "at", {"near": F.col("v")}, span, ahead, same).collect():
         others = [(a, v) for key, a, v in rows if key == k and v is not None and (a > at if ahead else a < at) | (same and a == at)]
         assert near == ((min if ahead else max)(others)[1] if others else None)
 
 
-def test_history_read_at_any_moment_equals_a_replay(spark):
+@pytest.mark.parametrize("ahead,same", list(itertools.product([True, False], repeat=2)))
+def test_rows_without_a_place_are_the_same_with_and_without_spans(spark, ahead, same):
+    rows = [("a", None, 1), ("a", 5, None), ("a", 40, 2), ("b", None, None), ("b", 3, 7), (None, None, 4), (None, 9, None)]
+    df = spark.createDataFrame(rows, "k string, at long, v long")
+    cut, whole = ({tuple(r) for r in nearest(df, ["k"], "at", {"near": F.col("v")}, span, ahead, same).collect()} for span in (25, None))
+    assert cut == whole and len(cut) == len(rows)
+
+
+def test_keys_are_told_apart_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "LONGEST_KEY", 30)
+    df = spark.range(100).selectExpr("CASE WHEN id < 31 THEN 'long' WHEN id < 61 THEN 'short' WHEN id < 80 THEN NULL ELSE string(id) END AS k", "id")
+    short, long = timeline.by_length(df, ["k"])
+    assert sorted(r.id for r in long.collect()) == list(range(31))
+    assert sorted(r.id for r in short.collect()) == list(range(31, 100))
+    assert [d.count() for d in timeline.by_length(df.limit(0), ["k"])] == [0, 0]
+
+
+# All rows short, some long, all long.
+@pytest.mark.parametrize("longest", [50_000, 50, 0])
+def test_history_read_at_any_moment_equals_a_replay(spark, monkeypatch, longest):
+    monkeypatch.setattr(timeline, "LONGEST_KEY", longest)
     rnd = random.Random(8)
     log = [(rnd.choice("rs"), rnd.choice(["personal", "official", "misc"]), rnd.choice(["q", "w", None]), rnd.randrange(40),
             rnd.choice(["x", " y", None]), rnd.choice(["put", "put", "put", "delete_cell", "delete_family"])) for _ in range(160)]
@@ -59,6 +80,13 @@ def test_history_read_at_any_moment_equals_a_replay(spark):
         assert r.ended_by == (None if r.valid_to is None else "delete" if ended else "put")
 
 
+def test_history_of_short_rows_moves_the_changes_once(spark):
+    changes = spark.createDataFrame([("r", "personal", "q", 1, "x", "put"), ("r", "personal", None, 2, None, "delete_family")],
+                                    "row_key string, family string, qualifier string, seq long, value string, op string")
+    plan = cell_history(changes, ["personal"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_isbn_spellings(spark):
     texts = {
         "0306406152": "9780306406157", "0-306-40615-2": "9780306406157", ' "0306406152"': "9780306406157", "978-0-306-40615-7": "9780306406157",
