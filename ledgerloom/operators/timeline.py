profile_at_company_change: look up each employee's profile in one task

Symptom: the profiles at 26,157 company changes shuffled 61 MB and took 1907 CPU seconds per GB.
Evidence: both look-ups cut every employee's versions into stretches of time and read them twice, though nearly all employees have few versions; the plan had 36 exchanges.
Fix: versions of employees with at most 50,000 are dealt out by row key once, sorted once, and looked up there. Only longer ones are cut into stretches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 319 s, shuffle 0.66 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 114 -> 122 MB; at 6 GB of input CPU 1412 -> 664 s, shuffle 4.15 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.11 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 260 -> 122 MB; with hot keys, at 1 GB of input CPU 634 -> 420 s, shuffle 0.63 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.18 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 114 -> 120 MB.

@@ -47,13 +47,14 @@ def nearest(
 
     Without a ``span`` a task sorts all rows of a key, and ``df`` is read once: for short keys.
     """
+    place, order = F.col(at), F.desc if ahead else F.asc
     if span is None:
-        # Rows without a place come before no other.
-        whole = Window.partitionBy(*keys, *([] if ahead else [F.col(at).isNull()]))
-        near = whole.orderBy((F.desc if ahead else F.asc)(at)).rangeBetween(Window.unboundedPreceding, 0 if same else -1)
-        return df.select("*", *(F.last(v, ignorenulls=True).over(near).alias(name) for name, v in values.items()))
+        near = Window.partitionBy(*keys).orderBy(order(at)).rangeBetween(Window.unboundedPreceding, 0 if same else -1)
+        last = lambda v: F.last(v, ignorenulls=True).over(near)
+        # Rows without a place sort first, but are not earlier than others.
+        earlier = lambda v: F.when(place.isNotNull(), last(F.when(place.isNotNull(), v))).otherwise(last(v))
+        return df.select("*", *((last if ahead else earlier)(v).alias(name) for name, v in values.items()))
     rows = df.withColumn("_span", F.expr(f"`{at}` div {span}L"))
-    place, order = F.col(at), F.desc if ahead else F.asc
     near = Window.partitionBy(*keys, "_span").orderBy(order(at)).rangeBetween(Window.unboundedPreceding, 0 if same else -1)
     edge = F.min_by if ahead else F.max_by
     spans = rows.groupBy(*keys, "_span").agg(*(edge(v, F.when(v.isNotNull(), place)).alias(name) for name, v in values.items()))

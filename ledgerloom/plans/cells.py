@@ -25,7 +25,7 @@ from ledgerloom.operators.cells import (
     rows_to_cells,
     scan_cells,
 )
-from ledgerloom.operators.timeline import nearest
+from ledgerloom.operators.timeline import by_length, nearest
 from ledgerloom.session import fresh_dir, read_input, stage
 from ledgerloom.sources.tables import load_table
 
@@ -238,6 +238,12 @@ def profile_at_company_change(spark: SparkSession, input_dir: str, span: int = H
     history = stage(cells_history(spark, input_dir).where("""
         (family, qualifier) IN (('official', 'company'), ('official', 'degree'), ('personal', 'city'))"""),
         f"{fresh_dir(spark, 'profile_at_company_change')}/history")
+    short, long = by_length(history, ["row_key"])
+    return _profiles(short, None).unionByName(_profiles(long, span))
+
+
+def _profiles(history: DataFrame, span: int | None) -> DataFrame:
+    """``profile_at_company_change`` of the versions in ``history``, looked up within stretches of ``span``."""
     version = F.struct("value", "valid_to")
     moments = history.groupBy("row_key", F.col("valid_from").alias("seq")).agg(
         *(F.max(F.when(F.col("qualifier") == q, version)).alias(f"new_{q}") for q in ("company", "city", "degree")))

@@ -12,6 +12,7 @@ from ledgerloom.operators import timeline
 from ledgerloom.operators.cells import cell_history, live_cells
 from ledgerloom.operators.pairs import owned_together
 from ledgerloom.operators.timeline import nearest
+from ledgerloom.plans.cells import profile_at_company_change
 from ledgerloom.sources.files import read_quoted, read_text_files
 from ledgerloom.sources.sinks import write_quoted, write_text_files
 from ledgerloom.sources.tables import load_external_table
@@ -87,6 +88,27 @@ def test_history_of_short_rows_moves_the_changes_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_profiles_of_short_and_long_rows(spark, scratch, monkeypatch):
+    rnd = random.Random(3)
+    cells = [("official", "company"), ("official", "degree"), ("personal", "city")]
+    log = [(r, *rnd.choice(cells), seq, rnd.choice(["x", " y", None]), rnd.choice(["put", "put", "put", "delete_cell", "delete_family"]))
+           for r, n in (("long", 90), ("short", 30), ("one", 1)) for seq in rnd.sample(range(200), n)]
+    spark.createDataFrame([(r, f, None if op == "delete_family" else q, s, v if op == "put" else None, op) for r, f, q, s, v, op in log],
+                          "row_key string, family string, qualifier string, seq long, value string, op string").write.parquet(f"{scratch}/cell_changes.parquet")
+
+    def value(row, cell, moment):
+        at = [(s, op, v) for r, f, q, s, v, op in log if r == row and f == cell[0] and s <= moment and (q == cell[1] or op == "delete_family")]
+        return max(at)[2] if at and max(at)[1] == "put" else None
+
+    want = {(r, s, v, value(r, cells[2], s), value(r, cells[1], s), value(r, cells[0], s - 1)) for r, _, q, s, v, op in log if op == "put" and q == "company"}
+    for longest in (50_000, 35, 0):  # all rows short, one long, all long
+        monkeypatch.setattr(timeline, "LONGEST_KEY", longest)
+        found = profile_at_company_change(spark, scratch, span=7)
+        if longest == 50_000:
+            assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert {tuple(r) for r in found.collect()} == want
+
+
 def test_isbn_spellings(spark):
     texts = {
         "0306406152": "9780306406157", "0-306-40615-2": "9780306406157", ' "0306406152"': "9780306406157", "978-0-306-40615-7": "9780306406157",
